@@ -35,14 +35,16 @@ class Table:
     unique: tuple[str, ...] = ()
     # Columns that identify a row in violation reports, joined with ",".
     row_key: tuple[str, ...] = field(default=())
-    # Columns the schema requires but that are not part of the stored key,
-    # e.g. order_headers.ingested_at is bookkeeping and never reported.
-    unchecked: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.dtype, c.nullable) for c in self.columns])
 
+    @property
+    def loose_schema(self) -> T.StructType:
+        """The schema with every column nullable, as stored files actually are."""
+        return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
+
     @property
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
