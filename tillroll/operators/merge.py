@@ -33,47 +33,70 @@ def touched_versions(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, Da
 DAILY_GROUP = ["store_id", "order_date"]
 
 
-def _daily_parts(orders: DataFrame, sign: int) -> DataFrame:
-    return (
-        orders.where(F.col("store_id").isNotNull() & F.col("order_timestamp").isNotNull())
-        .groupBy("store_id", F.to_date("order_timestamp").alias("order_date"))
-        .agg(
-            (F.count(F.lit(1)) * sign).alias("orders"),
-            (F.sum(F.coalesce("total_amount", F.lit(0).cast("decimal(10,2)"))) * sign).alias("revenue"),
-            (F.count("total_amount") * sign).alias("priced"),
-        )
-    )
+def _daily_keys() -> dict:
+    return {"store_id": F.col("store_id"), "order_date": F.to_date("order_timestamp")}
 
 
-def daily_state(orders: DataFrame) -> DataFrame:
-    """store_daily_sales with the count of non-null totals kept, so deltas stay exact."""
-    return _daily_parts(orders, 1)
+def _daily_filter():
+    return F.col("store_id").isNotNull() & F.col("order_timestamp").isNotNull()
 
 
-def apply_daily_delta(state: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Daily state with the old versions subtracted and the new ones added."""
-    delta = (
-        _daily_parts(old, -1)
-        .unionByName(_daily_parts(new, 1))
-        .groupBy(*DAILY_GROUP)
-        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("priced").alias("priced"))
+def group_parts(orders: DataFrame, keys: dict, keep, sign: int) -> DataFrame:
+    """Order count, total and count of non-null totals per group, times ``sign``."""
+    rows = orders if keep is None else orders.where(keep)
+    return rows.groupBy(*[c.alias(n) for n, c in keys.items()]).agg(
+        (F.count(F.lit(1)) * sign).alias("orders"),
+        (F.sum(F.coalesce("total_amount", F.lit(0).cast("decimal(10,2)"))) * sign).alias("revenue"),
+        (F.count("total_amount") * sign).alias("priced"),
     )
+
+
+def apply_group_delta(state: DataFrame, old: DataFrame, new: DataFrame, keys: dict, keep=None) -> DataFrame:
+    """Group totals with the old versions of touched orders subtracted and the new ones added.
+
+    Null group keys are ordinary groups here (the null-hour row of a report).
+    Groups left with no order disappear.
+    """
+    names = list(keys)
+    parts = group_parts(old, keys, keep, -1).unionByName(group_parts(new, keys, keep, 1))
     return (
-        state.unionByName(delta)
-        .groupBy(*DAILY_GROUP)
+        state.unionByName(parts)
+        .groupBy(*names)
         .agg(
-            F.sum("orders").alias("orders"),
+            F.sum("orders").cast("bigint").alias("orders"),
             F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-            F.sum("priced").alias("priced"),
+            F.sum("priced").cast("bigint").alias("priced"),
         )
         .where(F.col("orders") > 0)
     )
 
 
-def daily_view(state: DataFrame) -> DataFrame:
-    """The published store_daily_sales columns of a daily state."""
+def empty_group_state(spark, keys_schema: str) -> DataFrame:
+    return spark.createDataFrame([], f"{keys_schema}, orders bigint, revenue decimal(20,2), priced bigint")
+
+
+def group_view(state: DataFrame, names: list[str]) -> DataFrame:
+    """Published columns of a group state: revenue is null when no total was non-null."""
     return state.select(
-        *DAILY_GROUP,
+        *names,
         F.col("orders").cast("bigint"),
         F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(20,2)").alias("revenue"),
     )
+
+
+def daily_state(orders: DataFrame) -> DataFrame:
+    """store_daily_sales with the count of non-null totals kept, so deltas stay exact."""
+    return apply_group_delta(
+        empty_group_state(orders.sparkSession, "store_id bigint, order_date date"),
+        orders.limit(0), orders, _daily_keys(), _daily_filter(),
+    )
+
+
+def apply_daily_delta(state: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Daily state with the old versions subtracted and the new ones added."""
+    return apply_group_delta(state, old, new, _daily_keys(), _daily_filter())
+
+
+def daily_view(state: DataFrame) -> DataFrame:
+    """The published store_daily_sales columns of a daily state."""
+    return group_view(state, DAILY_GROUP)
