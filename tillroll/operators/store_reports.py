@@ -57,9 +57,10 @@ def top_customers_per_store(headers: DataFrame, customers: DataFrame, k: int = 3
     spend = (
         current_orders(headers)
         .where(F.col("store_id").isNotNull() & F.col("customer_id").isNotNull())
-        .join(customers.select("customer_id"), "customer_id", "left_semi")
         .groupBy("store_id", "customer_id")
         .agg(F.sum("total_amount").alias("spend"))
+        # After the partial aggregate a hot account is one row per store and task.
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
     )
     ranked = rank_within(spend, "store_id", [F.desc_nulls_last("spend"), F.asc("customer_id")], k)
     return ranked.select("store_id", F.col("rank").cast("int"), "customer_id", "spend")

@@ -81,3 +81,19 @@ def delete_rows(spark: SparkSession, data_dir: str, name: str = "menu_items", ke
     if not refused:
         after = _write_changed(tables, after, output_dir or work_dir(spark, "delete_rows"))
     return deletes.rows_after(after, refused)
+
+
+DELETE_CASCADE_SQL = """
+WITH ids AS (SELECT DISTINCT order_id FROM order_headers
+             WHERE order_timestamp < TIMESTAMP '2024-02-01 00:00:00')
+SELECT 'order_headers' AS table_name, COUNT(*) AS rows_deleted FROM order_headers WHERE order_id IN (SELECT order_id FROM ids)
+UNION ALL
+SELECT 'order_items', COUNT(*) FROM order_items WHERE order_id IN (SELECT order_id FROM ids)
+"""
+
+DELETE_RESTRICT_SQL = """
+SELECT 'stores' AS table_name, o.store_id AS key_value, 'order_headers' AS child_table, COUNT(*) AS child_rows
+FROM order_headers o
+WHERE o.store_id IN (SELECT store_id FROM stores WHERE opened_at >= TIMESTAMP '2025-06-01 00:00:00')
+GROUP BY o.store_id
+"""

@@ -90,3 +90,8 @@ def reset_tables(spark: SparkSession, database: str) -> DataFrame:
 def counts(spark: SparkSession, database: str) -> DataFrame:
     rows = [(t, spark.table(f"{_quote(database)}.{_quote(t)}").count()) for t in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, count bigint")
+
+
+RESET_TABLES_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS count" for t in LOAD_ORDER)
+
+DROP_TABLES_SQL = "SELECT CAST(NULL AS VARCHAR) AS table_name WHERE false"
