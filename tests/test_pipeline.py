@@ -1,4 +1,4 @@
-"""Keys, defaults, menu prices and totals against reference SQL and by law."""
+"""Keys, defaults, menu prices and totals against DuckDB SQL and by law."""
 
 import datetime as dt
 import os

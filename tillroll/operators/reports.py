@@ -158,7 +158,7 @@ LIMIT 1
 """
 
 # The mean is taken in whole cents and rounded half away from zero with
-# integer arithmetic, so the reference result has no floating-point step.
+# integer arithmetic, so the SQL result has no floating-point step.
 AVERAGE_ORDER_VALUE_SQL = """
 WITH cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) rn
