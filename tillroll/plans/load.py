@@ -67,7 +67,9 @@ def prepare(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Current orders, distinct lines with keys and prices, and totals from those lines."""
     lines = pricing.snapshot_prices(keys.assign_keys(dedupe_order_lines(tables["order_items"])), tables["menu_items"])
     lines = lines.checkpoint()
-    orders = pricing.backfill_order_totals(current_orders(tables["order_headers"]), lines)
+    # Every integrity check re-reads the prepared tables; materialising them
+    # once keeps the checks from recomputing the reduction and the totals.
+    orders = pricing.backfill_order_totals(current_orders(tables["order_headers"]), lines).checkpoint()
     prepared = dict(tables)
     prepared["order_headers"] = orders
     prepared["order_items"] = lines

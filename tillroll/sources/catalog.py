@@ -32,7 +32,7 @@ def existing(spark: SparkSession, database: str) -> list[str]:
     """Which of the seven tables exist in ``database``, in load order."""
     if not spark.catalog.databaseExists(database):
         return []
-    return [t for t in LOAD_ORDER if spark.catalog.tableExists(t, database)]
+    return [t for t in LOAD_ORDER if spark.catalog.tableExists(f"{_quote(database)}.{_quote(t)}")]
 
 
 def create_tables(spark: SparkSession, database: str, schemas: dict[str, T.StructType] | None = None) -> DataFrame:

@@ -42,12 +42,12 @@ def _file_schemas(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in files:
         rows = []
-        for path in batch["path"]:
+        for name, path in zip(batch["table_name"], batch["path"]):
             filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (None, path)
             schema = pq.read_schema(inner, filesystem=filesystem)
             for f in schema:
-                rows.append((path, f.name, str(f.type)))
-        yield pd.DataFrame(rows, columns=["path", "column_name", "arrow_type"])
+                rows.append((name, path, f.name, str(f.type)))
+        yield pd.DataFrame(rows, columns=["table_name", "path", "column_name", "arrow_type"])
 
 
 _ARROW_NAMES = {
@@ -59,36 +59,53 @@ _ARROW_NAMES = {
 }
 
 
-def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail if any file under ``path`` lacks a declared column or types it differently.
+def check_files(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> None:
+    """Fail if any file of the given tables lacks a declared column or types it differently.
 
-    Footers are read by Spark tasks over the file list, so the check scales
-    with the number of files; only the first offending file reaches the driver.
+    ``tables`` maps a table name to (path, declared schema).  Footers of all
+    files are read by Spark tasks in one job, so the check scales with the
+    number of files; only the first offending file reaches the driver.
     """
-    files = spark.read.parquet(path).inputFiles()
-    if not files:
+    listing_rows = [(name, f) for name, (path, _) in tables.items() for f in spark.read.parquet(path).inputFiles()]
+    if not listing_rows:
         return
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    found = listing.mapInPandas(_file_schemas, "path string, column_name string, arrow_type string")
-    declared = {f.name: f.dataType.simpleString() for f in schema.fields}
+    listing = spark.createDataFrame(listing_rows, "table_name string, path string")
+    found = listing.mapInPandas(
+        _file_schemas, "table_name string, path string, column_name string, arrow_type string"
+    ).persist()
+    declared = {
+        name: {f.name: f.dataType.simpleString() for f in schema.fields} for name, (_, schema) in tables.items()
+    }
     allowed = spark.createDataFrame(
-        [(c, a) for c, t in declared.items() for a in _ARROW_NAMES.get(t, {t})],
-        "column_name string, arrow_type string",
+        [(n, c, a) for n, cols in declared.items() for c, t in cols.items() for a in _ARROW_NAMES.get(t, {t})],
+        "table_name string, column_name string, arrow_type string",
     )
-    present = found.join(F.broadcast(allowed.select("column_name").distinct()), "column_name")
-    mistyped = present.join(F.broadcast(allowed), ["column_name", "arrow_type"], "left_anti")
-    bad = mistyped.limit(1).collect()
-    if bad:
-        r = bad[0]
-        raise SchemaMismatch(
-            f"column {r.column_name} has type {r.arrow_type} in {r.path}, "
-            f"declared {declared[r.column_name]}"
+    wanted = allowed.select("table_name", "column_name").distinct()
+    try:
+        present = found.join(F.broadcast(wanted), ["table_name", "column_name"])
+        mistyped = present.join(F.broadcast(allowed), ["table_name", "column_name", "arrow_type"], "left_anti")
+        bad = mistyped.limit(1).collect()
+        if bad:
+            r = bad[0]
+            raise SchemaMismatch(
+                f"column {r.column_name} has type {r.arrow_type} in {r.path}, "
+                f"declared {declared[r.table_name][r.column_name]}"
+            )
+        expected = spark.createDataFrame([(n, len(c)) for n, c in declared.items()], "table_name string, n long")
+        short = (
+            present.groupBy("table_name", "path").count()
+            .join(F.broadcast(expected), "table_name")
+            .where(F.col("count") < F.col("n"))
+            .limit(1)
+            .collect()
         )
-    short = present.groupBy("path").count().where(F.col("count") < len(declared)).limit(1).collect()
-    if short:
-        have = {r.column_name for r in present.where(F.col("path") == short[0].path).collect()}
-        missing = sorted(set(declared) - have)
-        raise SchemaMismatch(f"column {missing[0]} is missing from {short[0].path}")
+        if short:
+            name, path = short[0].table_name, short[0].path
+            have = {r.column_name for r in present.where(F.col("path") == path).collect()}
+            missing = sorted(set(declared[name]) - have)
+            raise SchemaMismatch(f"column {missing[0]} is missing from {path}")
+    finally:
+        found.unpersist()
 
 
 def read_table(
@@ -102,11 +119,14 @@ def read_table(
     schema = declared_schema(name)
     path = table_path(data_dir, name)
     if enforce:
-        check_files(spark, path, schema)
+        check_files(spark, {name: (path, schema)})
     return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(
     spark: SparkSession, data_dir: str, names: Iterable[str] = SEVEN, *, enforce: bool = False
 ) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n, enforce=enforce) for n in names}
+    names = list(names)
+    if enforce:
+        check_files(spark, {n: (table_path(data_dir, n), declared_schema(n)) for n in names})
+    return {n: read_table(spark, data_dir, n) for n in names}
