@@ -1,3 +1,69 @@
-"""Preparing a text corpus for training, stage by stage."""
+"""Preparing a text corpus for training, stage by stage.
 
-STAGES = []
+Each stage reads what the one before it kept.  All but the last return the
+columns of ``documents``; the last returns each document's token ids.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.sizing import work_dir
+from tillroll.llm.decontaminate import find_contamination
+from tillroll.llm.line_dedup import drop_repeated_lines
+from tillroll.llm.pieces import encode_pieces
+from tillroll.llm.quality import THRESHOLD, quality_scores
+from tillroll.llm.simhash import simhash_groups
+from tillroll.sources.files import write_table
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents whose quality score is below the threshold."""
+    scores = quality_scores(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    rejected = scores.where(F.col("score") < THRESHOLD).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti")
+
+
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop lines that an earlier document holds, and documents that have nothing left."""
+    kept = drop_repeated_lines(docs, carry=True)
+    emptied = (F.col("n_dropped") > 0) & (F.btrim("text") == "")
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return kept.where(~emptied).withColumn("n_chars", n_chars).select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of each group of near duplicates, keep the document with the smallest id."""
+    extra = simhash_groups(docs, shingle_words=3, max_bits=2).where("doc_id != component_id").select("doc_id")
+    return docs.join(extra, "doc_id", "left_anti")
+
+
+def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark."""
+    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of each document, and the text that they give back."""
+    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+STAGES = [
+    ("quality", keep_good_documents),
+    ("line_dedup", drop_shared_lines),
+    ("near_dedup", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_texts),
+    ("encoding", encode_documents),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over ``documents``, each written to the shared work folder and read again."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = write_table(stage(spark, docs, data_dir), work_dir(spark, name))
+    return docs

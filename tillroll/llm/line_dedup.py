@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.graph import stored
+
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -14,7 +16,7 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, UPPER.lower())
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int = 2, carry: bool = False) -> DataFrame:
     """Keep each repeated line only in the smallest ``doc_id`` that holds it.
 
     Returns ``doc_id``, ``text`` (the lines that stay, joined by newlines),
@@ -23,12 +25,14 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int =
 
     A null or empty text is one empty line and comes back empty.  Rows with the same ``doc_id`` are one
     document when repeats are counted.  A row without ``doc_id`` is returned
-    unchanged and counts for nothing.  Other input columns are ignored.
+    unchanged and counts for nothing.  With ``carry``, the other
+    input columns come along; those named ``n_lines``, ``n_dropped`` or ``gone`` do not.
 
     Only hashes, ids and positions of lines are shuffled, and counted before
     they meet; the text moves once, to its own list of dropped positions.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rest = [c for c in docs.columns if carry and c.lower() not in ("doc_id", "text", "n_lines", "n_dropped", "gone")]
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *(f"`{c}`" for c in rest))
     key = F.col("key")
     lines = (
         docs.where(F.col("doc_id").isNotNull())
@@ -44,8 +48,6 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int =
         .groupBy("h", "h2").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
         .where(F.col("n") >= min_docs).select("h", "h2", "first")
     )
-    from tillroll.functions.graph import stored
-
     dropped = (
         lines.join(stored(repeated, "repeated-lines"), ["h", "h2"])
         .where(F.col("doc_id") > F.col("first"))
@@ -59,6 +61,7 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int =
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.size(every).cast("long").alias("n_lines"),
         F.coalesce(F.size(every) - F.size(stay), F.lit(0)).cast("long").alias("n_dropped"),
+        *(f"`{c}`" for c in rest),
     )
 
 

@@ -108,7 +108,7 @@ class PieceEncoder:
         if len(self.parts) > MAX_WORDS:
             self.parts.clear()
         known, odd = self.words, set()
-        new = list(set().union(*split) - known.keys())
+        new = list(set().union(*split).difference(known))
         for word, want in zip(new, self.library.encode(new, num_threads=1)):
             ids = self.encode_word(word)
             if ids != want and word:

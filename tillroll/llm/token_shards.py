@@ -134,7 +134,7 @@ class WordTokenizer:
         if len(self.words) > MAX_WORDS:
             self.words.clear()
         known = self.words
-        new = list(set().union(*split) - known.keys())
+        new = list(set().union(*split).difference(known))
         # Sentence marks after a plain word are tokens of their own; so the word is looked up without them.
         cores = [w.rstrip(".,!|;:") for w in new]
         cores = [c.lower() if c.isascii() and c.isalpha() else w for w, c in zip(new, cores)]
