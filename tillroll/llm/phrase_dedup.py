@@ -1,28 +1,26 @@
 """Removing passages that an earlier document already holds, with repeated-phrase automata.
 
 Passages that recur as a whole are found by their hashes.  Around their ends,
-phrases are confirmed by their words, compiled into Aho-Corasick automata, one shard of
-phrases for each seed, and every candidate passage is streamed through the automaton of its seed.
+phrases are confirmed by their words and compiled into sharded Aho-Corasick
+automata.  Every candidate passage is streamed through the automaton of its shard.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import ahocorasick
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.functions.graph import stored
 from tillroll.llm.batches import map_slices, raw_texts
-from tillroll.llm.marks import is_marked
-from tillroll.llm.repeats import covered, repeated_runs, runs_of, with_spans
+from tillroll.llm.repeats import at_edge, covered, repeated_runs, runs_of, with_spans
 
 SEED_WORDS = 5
-SHARD_PHRASES = 1_000
+SHARD_PASSAGES = 10_000
+LEAST_SHARDS = 64
 MAX_KNOWN = 400_000
 _known: dict[bytes, int] = {}
 
@@ -37,17 +35,8 @@ def word_symbols(text: bytes) -> np.ndarray:
     return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
 
 
-@lru_cache(maxsize=64)
-def _automaton(phrases: tuple[tuple[str, int], ...]) -> ahocorasick.Automaton:
-    machine = ahocorasick.Automaton()
-    for phrase, first in phrases:
-        machine.add_word(f" {phrase} ", first)
-    machine.make_automaton()
-    return machine
-
-
 def _passages(docs: DataFrame, words: int, table: np.ndarray) -> DataFrame:
-    """The text of each run whose seed is marked, with the place of its first word."""
+    """The text of each run that ``table`` marks, with the place of its first word."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def work(part):
@@ -55,7 +44,7 @@ def _passages(docs: DataFrame, words: int, table: np.ndarray) -> DataFrame:
         for doc_id, text in zip(part.column("doc_id").to_pylist(), raw_texts(part)):
             split = None
             for runs in runs_of(word_symbols(text), words, SEED_WORDS):
-                for i in np.flatnonzero(is_marked(shared.value, runs.seed)):
+                for i in at_edge(runs, doc_id, shared.value):
                     split = split or text.split()
                     start = int(runs.start[i])
                     out["doc_id"].append(doc_id)
@@ -73,37 +62,38 @@ def _locate(passages: DataFrame, words: int) -> DataFrame:
     phrases = F.transform(
         F.sequence(F.lit(1), F.size(each) - words + 1), lambda i: F.array_join(F.slice(each, i, words), " ")
     )
-    # A passage that many documents share is one row here, whose windows are cut once.
-    kinds = passages.groupBy("seed", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    confirmed = (
-        kinds.select("seed", "first", "last", F.explode(phrases).alias("phrase"))
-        .groupBy("seed", "phrase").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
+    confirmed = stored(
+        passages.select("seed", "doc_id", F.explode(phrases).alias("phrase"))
+        .groupBy("seed", "phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
+        "phrases",
     )
-    # Seeds with very many phrases get several automata of bounded size.
-    many = confirmed.groupBy("seed").agg(F.ceil(F.count(F.lit(1)) / SHARD_PHRASES).cast("int").alias("shards"))
-    shards = (
-        confirmed.join(many, "seed").groupBy("seed", F.pmod(F.xxhash64("phrase"), F.col("shards")).alias("shard"))
-        .agg(F.array_sort(F.collect_list(F.struct("phrase", "first"))).alias("phrases"))
-    )
-
-    def stream(batches):
-        for batch in batches:
-            doc_ids, starts = [], []
-            rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "passage", "phrases")))
-            for doc_id, start, passage, listed in rows:
+    # The passages of a crowded seed are dealt to several shards, which each get its phrases.
+    sizes = passages.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
+    share = SHARD_PASSAGES // 10
+    crowded = stored(sizes.where(F.col("n") > share).select("seed", F.ceil(F.col("n") / share).cast("int").alias("parts")), "crowded-seeds")
+    shards = max(LEAST_SHARDS, passages.count() // SHARD_PASSAGES)
+    shard = F.pmod(F.xxhash64("seed", "part"), F.lit(shards)).cast("int").alias("shard")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = passages.join(crowded, "seed", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+    listed = confirmed.join(crowded, "seed", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+    def stream(passages: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
+        found: list[tuple[int, int, int]] = []
+        if len(passages) and len(phrases):
+            machine = ahocorasick.Automaton()
+            for phrase, first in zip(phrases["phrase"], phrases["first"]):
+                machine.add_word(f" {phrase} ", first)
+            machine.make_automaton()
+            for doc_id, start, passage in zip(passages["doc_id"], passages["start"], passages["passage"]):
                 text = f" {passage} "
-                for end, first in _automaton(tuple((p["phrase"], p["first"]) for p in listed)).iter(text):
-                    if first < doc_id:
-                        doc_ids.append(doc_id)
-                        starts.append(start + text.count(" ", 0, end) - words)
-            yield pa.record_batch({
-                "doc_id": pa.array(doc_ids, pa.int64()), "start": pa.array(starts, pa.int64()),
-                "count": pa.array([1] * len(starts), pa.int64()),
-            })
+                found += [(doc_id, start + text.count(" ", 0, end) - words, 1)
+                          for end, first in machine.iter(text) if first < doc_id]
+        return pd.DataFrame(found, columns=["doc_id", "start", "count"], dtype="int64")
 
     return (
-        passages.join(stored(shards, "phrases"), "seed").select("doc_id", "start", "passage", "phrases")
-        .mapInArrow(stream, "doc_id long, start long, count long")
+        dealt.select(shard, "doc_id", "start", "passage").groupBy("shard")
+        .cogroup(listed.select(shard, "phrase", "first").groupBy("shard"))
+        .applyInPandas(stream, "doc_id long, start long, count long")
     )
 
 
@@ -117,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, *, words: int = 13) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = repeated_runs(docs, word_symbols, words, SEED_WORDS, F.col("first") < F.col("last"), F.col("doc_id") > F.col("first"))
-    edges = _locate(stored(_passages(docs, words, found.mixed_seeds), "passages"), words)
+    edges = _locate(stored(_passages(docs, words, found.edges), "passages"), words)
 
     def cut(part):
         out: dict[str, list] = {"text": [], "n_words": [], "n_removed": []}

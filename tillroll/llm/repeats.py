@@ -82,8 +82,10 @@ Symbols = Callable[[bytes], np.ndarray]
 
 
 def map_runs(docs: DataFrame, symbols: Symbols, window: int, seed: int,
-             columns: Callable[[Runs, np.ndarray], dict], schema: str, table: np.ndarray | None = None) -> DataFrame:
-    """``doc_id`` and the ``columns`` of each text's runs; with ``table``, only of those whose seed it marks."""
+             columns: Callable[[Runs, np.ndarray], dict], schema: str,
+             choose: Callable[[Runs, int, np.ndarray], np.ndarray] | None = None,
+             table: np.ndarray | None = None) -> DataFrame:
+    """``doc_id`` and the ``columns`` of each text's runs, or of those that ``choose`` finds in ``table``."""
     shared = docs.sparkSession.sparkContext.broadcast(table) if table is not None else None
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -91,7 +93,7 @@ def map_runs(docs: DataFrame, symbols: Symbols, window: int, seed: int,
         out: dict[str, list] = {n: [np.zeros(0, np.int64)] for n in ["doc_id", *names]}
         for doc_id, text in zip(part.column("doc_id").to_pylist(), raw_texts(part)):
             for runs in runs_of(symbols(text), window, seed):
-                chosen = np.arange(len(runs.start)) if shared is None else np.flatnonzero(is_marked(shared.value, runs.seed))
+                chosen = np.arange(len(runs.start)) if shared is None else choose(runs, doc_id, shared.value)
                 found = columns(runs, chosen)
                 out["doc_id"].append(np.full(len(found[names[0]]), doc_id))
                 for n in names:
@@ -102,10 +104,20 @@ def map_runs(docs: DataFrame, symbols: Symbols, window: int, seed: int,
 
 
 class Repeats(NamedTuple):
-    """``spans`` (``doc_id``, ``start``, ``count``) of repeated windows, and bits for the seeds of mixed runs."""
+    """``spans`` (``doc_id``, ``start``, ``count``) of repeated windows, and bits for the runs left to look at."""
 
     spans: DataFrame
-    mixed_seeds: np.ndarray
+    edges: np.ndarray
+
+
+def by_seed(runs: Runs, doc_id: int, table: np.ndarray) -> np.ndarray:
+    """Runs whose seed is marked."""
+    return np.flatnonzero(is_marked(table, runs.seed))
+
+
+def at_edge(runs: Runs, doc_id: int, table: np.ndarray) -> np.ndarray:
+    """Runs that share a seed with different ones, in the first document that holds them."""
+    return np.flatnonzero(is_marked(table, runs.whole ^ np.uint64(doc_id % (1 << 64))))
 
 
 def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, seed: int, repeated: Column, gone: Column) -> Repeats:
@@ -121,13 +133,15 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, seed: int, rep
     runs = stored(
         map_runs(docs, symbols, window, seed,
                  lambda r, i: {"seed": r.seed[i], "whole": r.whole[i], "start": r.start[i], "count": r.count[i]},
-                 "seed long, whole long, start long, count long", table),
+                 "seed long, whole long, start long, count long", by_seed, table),
         "runs",
     )
     kinds = stored(runs.groupBy("seed", "whole").agg(*ends), "run-kinds")
     spans = runs.join(kinds.where(repeated), ["seed", "whole"]).where(gone).select("doc_id", "start", "count")
-    several = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    return Repeats(spans, marked(several, "seed"))
+    # Further copies of a run are settled by now.  So its first document stands for all when windows are compared.
+    several = stored(kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-seeds")
+    edges = kinds.join(several, "seed").select(F.col("whole").bitwiseXOR(F.col("first")).alias("key"))
+    return Repeats(spans, marked(edges, "key"))
 
 
 def covered(n: int, spans: list[dict] | None, window: int) -> np.ndarray:

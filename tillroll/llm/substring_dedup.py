@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.graph import stored
 from tillroll.llm.batches import map_slices, raw_texts
-from tillroll.llm.repeats import covered, map_runs, mixed, repeated_runs, with_spans
+from tillroll.llm.repeats import at_edge, covered, map_runs, mixed, repeated_runs, with_spans
 
 WORD = 8
 
@@ -30,7 +30,7 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = 400) -> DataFrame:
     ``doc_id`` are returned whole and repeat nothing; a row that comes twice repeats itself.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    window, seed = length - WORD + 1, length // 2 - WORD + 1
+    window, seed = length - WORD + 1, length * 4 // 5 - WORD + 1
     found = repeated_runs(docs, byte_symbols, window, seed, F.col("n") > 1, F.col("n") > 1)
 
     def single(r, i):
@@ -38,7 +38,7 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = 400) -> DataFrame:
         return {"seed": np.repeat(r.seed[i], r.count[i]), "window": r.windows[at - (r.start[0] if len(r.start) else 0)], "start": at}
 
     windows = stored(
-        map_runs(docs, byte_symbols, window, seed, single, "seed long, window long, start long", found.mixed_seeds), "windows"
+        map_runs(docs, byte_symbols, window, seed, single, "seed long, window long, start long", at_edge, found.edges), "windows"
     )
     twice = windows.groupBy("seed", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = windows.join(stored(twice, "repeated-windows"), ["seed", "window"]).select("doc_id", "start", F.lit(1).cast("long").alias("count"))
