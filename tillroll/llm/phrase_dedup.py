@@ -7,6 +7,8 @@ automata.  Every candidate passage is streamed through the automaton of its shar
 
 from __future__ import annotations
 
+from itertools import compress
+
 import ahocorasick
 import numpy as np
 import pandas as pd
@@ -111,12 +113,12 @@ def remove_repeated_passages(docs: DataFrame, *, words: int = 13) -> DataFrame:
 
     def cut(part):
         out: dict[str, list] = {"text": [], "n_words": [], "n_removed": []}
-        for text, spans in zip(raw_texts(part), part.column("spans").to_pylist()):
-            split = text.split()
-            gone = covered(len(split), spans, words)
-            out["text"].append(b" ".join([w for w, g in zip(split, gone.tolist()) if not g] if spans else split).decode())
+        found = [t.split() for t in raw_texts(part)]
+        for split, gone in zip(found, covered([len(w) for w in found], part.column("spans"), words)):
+            kept = split if gone is None else compress(split, (~gone).tolist())
+            out["text"].append(b" ".join(kept).decode())
             out["n_words"].append(len(split))
-            out["n_removed"].append(int(gone.sum()))
+            out["n_removed"].append(0 if gone is None else np.count_nonzero(gone))
         return {"doc_id": part.column("doc_id")} | out
 
     return map_slices(with_spans(docs, found.spans.unionByName(edges)), cut,

@@ -15,6 +15,8 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,13 +146,18 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, seed: int, rep
     return Repeats(spans, marked(edges, "key"))
 
 
-def covered(n: int, spans: list[dict] | None, window: int) -> np.ndarray:
-    """Which of ``n`` places lie in a window that starts in one of the ``spans``."""
-    steps = np.zeros(n + 1, np.int64)
-    for s in spans or ():
-        steps[min(n, s["start"])] += 1
-        steps[min(n, s["start"] + s["count"] - 1 + window)] -= 1
-    return np.cumsum(steps[:-1]) > 0
+def covered(sizes: list[int], spans: pa.ListArray, window: int) -> Iterator[np.ndarray | None]:
+    """For each text, which of its places lie in a window that starts in its ``spans``; None if it has none."""
+    ends = np.cumsum(np.nan_to_num(pc.list_value_length(spans).to_numpy(zero_copy_only=False)).astype(np.int64))
+    flat = spans.flatten()
+    first = flat.field("start").to_numpy()
+    behind = first + flat.field("count").to_numpy() - 1 + window
+    for n, a, b in zip(sizes, np.append(0, ends[:-1]), ends):
+        if a == b:
+            yield None
+            continue
+        opened = np.bincount(np.minimum(first[a:b], n), minlength=n + 1)
+        yield np.cumsum(opened - np.bincount(np.minimum(behind[a:b], n), minlength=n + 1))[:-1] > 0
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

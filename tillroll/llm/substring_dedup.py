@@ -45,12 +45,12 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = 400) -> DataFrame:
 
     def cut(part):
         out: dict[str, list] = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-        for text, spans in zip(raw_texts(part), part.column("spans").to_pylist()):
-            gone = covered(len(text), spans, length)
-            out["kept"].append(np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text)
+        found = raw_texts(part)
+        for text, gone in zip(found, covered([len(t) for t in found], part.column("spans"), length)):
+            out["kept"].append(text if gone is None else np.frombuffer(text, np.uint8)[~gone].tobytes())
             out["n_bytes"].append(len(text))
-            out["n_removed"].append(int(gone.sum()))
-            out["n_spans"].append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+            out["n_removed"].append(0 if gone is None else np.count_nonzero(gone))
+            out["n_spans"].append(0 if gone is None else np.count_nonzero(gone[1:] > gone[:-1]) + int(gone[0]))
         return {"doc_id": part.column("doc_id")} | out
 
     return map_slices(with_spans(docs, found.spans.unionByName(edges)), cut,
