@@ -3,11 +3,7 @@
 Accounts are linked by an equal email (letter case folded) or an equal phone
 number, and groups are the connected sets of those links, chains included.
 Instead of emitting every pair of accounts that share a value (quadratic in
-a popular value), each account joins the *value* it holds: the graph is
-accounts on one side and shared values on the other.  Minimum-label
-propagation over that bipartite graph runs as alternating group-bys until
-no label changes; each round is checkpointed so lineage stays short and a
-lost executor repeats one round, not all of them.
+a popular value), each account is linked to the smallest account with that value.
 """
 
 from __future__ import annotations
@@ -15,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.graph import connected_components, stored
+
 
 def shared_values(customers: DataFrame) -> DataFrame:
     """(customer_id, value) for every email or phone held by two or more accounts."""
@@ -31,22 +29,10 @@ def shared_values(customers: DataFrame) -> DataFrame:
 
 def connected_labels(members: DataFrame) -> DataFrame:
     """(customer_id, label): the smallest customer_id reachable through shared values."""
-    members = members.checkpoint()
-    labels = members.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    while True:
-        per_value = members.join(labels, "customer_id").groupBy("value").agg(F.min("label").alias("label"))
-        updated = (
-            members.join(per_value, "value")
-            .groupBy("customer_id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
-            F.col("label") < F.col("old")
-        )
-        if changed.limit(1).count() == 0:
-            return updated
-        labels = updated
+    members = stored(members, "shared-values")
+    first = stored(members.groupBy("value").agg(F.min("customer_id").alias("b")), "first-holders")
+    edges = members.join(first, "value").select(F.col("customer_id").alias("a"), "b")
+    return connected_components(edges).select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
 
 
 def duplicate_customer_accounts(customers: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sizing import work_dir
 from tillroll.operators import deletes, linking, sales
+from tillroll.plans.load import Attempts
 from tillroll.sources.files import write_table
 from tillroll.sources.tables import SEVEN, read_tables
 
@@ -23,10 +24,14 @@ CLOSING_SINCE = "2025-06-01 00:00:00"
 
 
 def _write_changed(before: dict, after: dict, out: str) -> dict[str, DataFrame]:
+    """Write every changed table into a new attempt under ``out``, which counts once all are there."""
     written = dict(after)
+    attempts = Attempts(next(iter(after.values())).sparkSession, out)
+    target = attempts.new()
     for name in SEVEN:
         if after[name] is not before[name]:
-            written[name] = write_table(after[name], os.path.join(out, name))
+            written[name] = write_table(after[name], os.path.join(target, name))
+    attempts.commit(target)
     return written
 
 

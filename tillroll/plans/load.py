@@ -65,7 +65,8 @@ class Attempts:
 
 def prepare(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Current orders, distinct lines with keys and prices, and totals from those lines."""
-    lines = pricing.snapshot_prices(keys.assign_keys(dedupe_order_lines(tables["order_items"])), tables["menu_items"])
+    # A line without a key is a new one, so prices are copied before keys are given out.
+    lines = keys.assign_keys(pricing.snapshot_prices(dedupe_order_lines(tables["order_items"]), tables["menu_items"]))
     lines = lines.checkpoint()
     # Every integrity check re-reads the prepared tables; materialising them
     # once keeps the checks from recomputing the reduction and the totals.
@@ -80,7 +81,7 @@ def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Prepare and validate the seven raw tables; write them all, parents first, or none.
 
     Returns ``(table_name, rows_written, violations)``.  When any violation is
-    found the violations list is written beside the attempt and no table is.
+    found the violations list is written into the attempt's folder and no table is.
     """
     root = output_dir or work_dir(spark, "load")
     raw = read_tables(spark, data_dir, enforce=True)
@@ -98,7 +99,7 @@ def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
             written[name] = spark.read.parquet(table_path(target, name)).count()
         attempts.commit(target)
     else:
-        violations.write.mode("errorifexists").parquet(os.path.join(root, f"violations-{os.path.basename(target)}"))
+        violations.write.mode("errorifexists").parquet(os.path.join(target, "violations"))
     rows = [(name, written[name], per_table.get(name, 0)) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, violations bigint")
 

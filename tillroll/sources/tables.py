@@ -93,9 +93,9 @@ def check_files(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]
             )
         expected = spark.createDataFrame([(n, len(c)) for n, c in declared.items()], "table_name string, n long")
         short = (
-            present.groupBy("table_name", "path").count()
+            listing.join(present.groupBy("table_name", "path").count(), ["table_name", "path"], "left")
             .join(F.broadcast(expected), "table_name")
-            .where(F.col("count") < F.col("n"))
+            .where(F.coalesce("count", F.lit(0)) < F.col("n"))
             .limit(1)
             .collect()
         )

@@ -91,7 +91,7 @@ def stream_load_orders(spark: SparkSession, headers_folder: str, lines_folder: s
     distinct = order_stream(spark, lines_folder, "order_items").dropDuplicates(["order_id", "line_no"])
     _run(distinct.writeStream.format("parquet").option("path", lines_path).outputMode("append"),
          os.path.join(checkpoint_root, "lines"))
-    lines = spark.read.schema(table("order_items").schema).parquet(lines_path).select(*LINE_COLUMNS)
+    lines = spark.read.schema(table("order_items").loose_schema).parquet(lines_path).select(*LINE_COLUMNS)
     return state.current(), lines
 
 
