@@ -24,14 +24,12 @@ CLOSING_SINCE = "2025-06-01 00:00:00"
 
 
 def _write_changed(before: dict, after: dict, out: str) -> dict[str, DataFrame]:
-    """Write every changed table into a new attempt under ``out``, which counts once all are there."""
+    """Write every changed table under ``out``, and then a marker: without it, the old tables hold."""
     written = dict(after)
-    attempts = Attempts(next(iter(after.values())).sparkSession, out)
-    target = attempts.new()
     for name in SEVEN:
         if after[name] is not before[name]:
-            written[name] = write_table(after[name], os.path.join(target, name))
-    attempts.commit(target)
+            written[name] = write_table(after[name], os.path.join(out, name))
+    Attempts(after[SEVEN[0]].sparkSession, out).commit(out)
     return written
 
 
