@@ -86,6 +86,25 @@ def delete_rows(spark: SparkSession, data_dir: str, name: str = "menu_items", ke
     return deletes.rows_after(after, refused)
 
 
+def delete_recipe_rows(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Delete recipe rows by item and ingredient; by default those that name an unknown item or ingredient."""
+    tables = read_tables(spark, data_dir)
+    recipes = tables["menu_item_ingredients"]
+    if pairs is None:
+        pairs = recipes.join(tables["menu_items"], "item_id", "left_anti").select("item_id", "ingredient_id").unionByName(
+            recipes.join(tables["ingredients"], "ingredient_id", "left_anti").select("item_id", "ingredient_id")
+        )
+    left = recipes.join(pairs, ["item_id", "ingredient_id"], "left_anti").select(*recipes.columns)
+    after = tables | {"menu_item_ingredients": left}
+    return _write_changed(tables, after, output_dir or work_dir(spark, "delete_recipe_rows"))["menu_item_ingredients"]
+
+
+DELETE_RECIPE_ROWS_SQL = """
+SELECT * FROM menu_item_ingredients
+WHERE item_id IN (SELECT item_id FROM menu_items) AND ingredient_id IN (SELECT ingredient_id FROM ingredients)
+"""
+
 DELETE_CASCADE_SQL = """
 WITH ids AS (SELECT DISTINCT order_id FROM order_headers
              WHERE order_timestamp < TIMESTAMP '2024-02-01 00:00:00')

@@ -74,6 +74,16 @@ class OrderState:
         self.orders.write(untouched.unionByName(new), version=version)
 
 
+def stream_order_lines(spark: SparkSession, lines_folder: str, target_root: str, checkpoint_root: str) -> DataFrame:
+    """Ingest arriving lines, each stored once however often it is sent; returns the lines as stored."""
+    lines_path = os.path.join(target_root, "order_items")
+    distinct = order_stream(spark, lines_folder, "order_items").dropDuplicates(["order_id", "line_no"])
+    _run(distinct.writeStream.format("parquet").option("path", lines_path).outputMode("append"),
+         os.path.join(checkpoint_root, "lines"))
+    lines = spark.read.schema(table("order_items").loose_schema).parquet(lines_path).select(*LINE_COLUMNS)
+    return lines
+
+
 def stream_load_orders(spark: SparkSession, headers_folder: str, lines_folder: str, target_root: str,
                        checkpoint_root: str) -> tuple[DataFrame, DataFrame]:
     """Ingest arriving headers and lines into current orders and distinct lines.
@@ -87,11 +97,7 @@ def stream_load_orders(spark: SparkSession, headers_folder: str, lines_folder: s
         order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply),
         os.path.join(checkpoint_root, "headers"),
     )
-    lines_path = os.path.join(target_root, "order_items")
-    distinct = order_stream(spark, lines_folder, "order_items").dropDuplicates(["order_id", "line_no"])
-    _run(distinct.writeStream.format("parquet").option("path", lines_path).outputMode("append"),
-         os.path.join(checkpoint_root, "lines"))
-    lines = spark.read.schema(table("order_items").loose_schema).parquet(lines_path).select(*LINE_COLUMNS)
+    lines = stream_order_lines(spark, lines_folder, target_root, checkpoint_root)
     return state.current(), lines
 
 
@@ -202,6 +208,14 @@ def stream_hourly_store_orders(spark: SparkSession, headers_folder: str, state_r
     return state.windows()
 
 
+def stream_closed_store_hours(spark: SparkSession, headers_folder: str, state_root: str,
+                              checkpoint_root: str) -> DataFrame:
+    """Orders per store and hour, only for hours that no later arrival can change."""
+    state = HourlyWindows(spark, state_root)
+    _run(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
+    return state.closed()
+
+
 HOURLY_STORE_ORDERS_SQL = """
 WITH first AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at) AS rn
@@ -212,3 +226,8 @@ WHERE store_id IS NOT NULL AND order_timestamp IS NOT NULL
   AND ingested_at <= date_trunc('hour', order_timestamp) + INTERVAL 3 HOUR
 GROUP BY 1, 2
 """
+
+CLOSED_STORE_HOURS_SQL = f"""
+SELECT * FROM ({HOURLY_STORE_ORDERS_SQL})
+WHERE window_start + INTERVAL 3 HOUR < (SELECT MAX(ingested_at) FROM order_headers)
+"""
