@@ -1,8 +1,10 @@
 """Text and vector operators against brute force, on small tables that hold odd rows."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -16,7 +18,7 @@ from tillroll.llm.pieces import encode_pieces
 from tillroll.llm.quality import quality_scores
 from tillroll.llm.simhash import fingerprint, simhash_groups
 from tillroll.llm.substring_dedup import remove_repeated_strings
-from tillroll.llm.token_shards import WaveletMatrix, read_token_shards, write_token_shards
+from tillroll.llm.token_shards import WaveletMatrix, WordTokenizer, read_token_shards, write_token_shards
 from tillroll.llm.vector_dedup import vector_groups
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -166,3 +168,14 @@ def test_language_and_quality_on_held_out_documents(spark, data_root):
     right = {r.quality: r.share for r in scored.groupBy("quality").agg({"score": "avg"}).toDF("quality", "share").collect()}
     assert right[1] > 0.9 and right[0] < 0.3
     assert all(0 <= r.score <= 1 for r in quality_scores(odd, labels.limit(0)).collect())
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    """Texts of odd characters, made up for the test: marks, letters that change in lower case, special tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    rng = random.Random(3)
+    pieces = [*"aB.,!|;:'sİıßéʼń̇ \n\t $5Ωक़<>|ſKꟐǅ", "<|endoftext|>", "n't", "</w>", "the "]
+    texts = [None, "", " ", "\n\n"] + ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(5000)]
+    whole = tokenizer.library.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(texts))] == [e.ids for e in whole]

@@ -12,6 +12,7 @@ two million ids.  Each row holds the documents' ids and ends, and the planes of
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +21,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +30,13 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillroll.functions.sizing import work_dir
-from tillroll.llm.batches import slices, texts
+from tillroll.llm.batches import slices
 
 SHARD_IDS = 2_000_000
 BLOCK_BYTES = 64
 MAX_WORDS = 500_000
+# Latin letters, but for the one that becomes two characters in lower case.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 SHARD_SCHEMA = (
     "part int, shard int, n_ids long, doc_ids array<long>, ends array<long>, "
     "planes array<binary>, zeros array<long>"
@@ -126,30 +130,55 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         self.bits = max(1, (self.library.get_vocab_size() - 1).bit_length())
+        self.ends_word = np.zeros(1 << self.bits, bool)
+        self.ends_word[[i for token, i in self.library.get_vocab().items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
 
-    def encode(self, batch: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in batch]
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        found = self.library.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found)}
+
+    def _encode_plain(self, words: list[str]) -> dict[str, bytes]:
+        """As ``_encode_words``, for words of letters: encoded many at a time and cut at the ends of words."""
+        groups = [words[at : at + 500] for at in range(0, len(words), 500)]
+        out: dict[str, bytes] = {}
+        for group, e in zip(groups, self.library.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                out.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+            else:
+                out.update(self._encode_words(group))
+        return out
+
+    def _learn(self, new: list[str]) -> None:
+        # Sentence marks after letters are tokens of their own; so such a word is looked up without them.
+        cores = [w.rstrip(".,!|;:") for w in new]
+        cores = [c.lower() if LETTERS.fullmatch(c) else "" for c in cores]
+        rests = [w[len(c):] for w, c in zip(new, cores)]
+        parts = self._encode_plain(list(set(cores) - {""})) | self._encode_words(list(set(rests))) | {"": b""}
+        self.words.update((w, parts[c] + parts[r]) for w, c, r in zip(new, cores, rests))
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit numbers; none for a null."""
+        if not len(column):
+            return []
+        split = pc.split_pattern(pc.replace_substring(column.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        listed = words.dictionary.to_pylist()
         if len(self.words) > MAX_WORDS:
             self.words.clear()
-        known = self.words
-        new = list(set().union(*split).difference(known))
-        # Sentence marks after a plain word are tokens of their own; so the word is looked up without them.
-        cores = [w.rstrip(".,!|;:") for w in new]
-        cores = [c.lower() if c.isascii() and c.isalpha() else w for w, c in zip(new, cores)]
-        wanted = list({c for c in cores} | {w[len(c):] for w, c in zip(new, cores)})
-        parts = {
-            w: np.array(e.ids, "<u4").tobytes()
-            for w, e in zip(wanted, self.library.encode_batch(wanted, add_special_tokens=False))
-        }
-        for w, c in zip(new, cores):
-            known[w] = parts[c] + parts[w[len(c):]]
-        out = [b"".join([known[w] for w in words]) for words in split]
+        new = [w for w in listed if w not in self.words]
+        self._learn(new)
+        ids = pa.array([self.words[w] for w in listed], pa.large_binary()).take(words.indices)
         for w in new:
             if len(w) > 80:
-                del known[w]
-        return out
+                del self.words[w]
+        offsets = split.offsets.to_numpy()
+        at = np.frombuffer(ids.buffers()[1], np.int64)[offsets - offsets[0]].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -181,7 +210,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, *, end_i
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
         for piece in slices(batches):
-            for doc_id, ids in zip(piece.column("doc_id").to_pylist(), tokenizer.encode(texts(piece))):
+            for doc_id, ids in zip(piece.column("doc_id").to_pylist(), tokenizer.encode(piece.column("text"))):
                 doc_ids.append(doc_id)
                 held.append(ids + end)
                 size += len(ids) // 4 + 1
