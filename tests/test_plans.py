@@ -46,3 +46,13 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "customer_id" not in scan and "total_amount" not in scan
+
+
+def test_order_totals_shuffle_the_lines_once(spark, data_root):
+    plan = _plan(jobs.order_totals(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_prices_are_found_without_shuffling_lines_by_item(spark, data_root):
+    plan = _plan(jobs.snapshot_prices(spark, os.path.join(data_root, "sf0.01")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -20,8 +20,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     that are catalog-sized by nature (menus, change logs, key lists), where
     the count is cheap and the bound is then proven rather than estimated.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

@@ -36,9 +36,13 @@ def dedupe_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_line_keys(lines: DataFrame, *columns: str) -> DataFrame:
-    """Distinct lines projected to the columns a job needs (pruned before the shuffle)."""
+    """Distinct lines projected to the columns a job needs (pruned before the shuffle).
+
+    Lines are dealt out by order alone, so a job that goes on to group or join
+    them by order doesn't shuffle them again.
+    """
     keep = list(dict.fromkeys(["order_id", "line_no", *columns]))
-    return lines.select(*keep).dropDuplicates(["order_id", "line_no"])
+    return lines.select(*keep).repartition("order_id").dropDuplicates(["order_id", "line_no"])
 
 
 CURRENT_ORDERS_SQL = """

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.sizing import broadcast_if_small
 from tillroll.schema import FOREIGN_KEYS, LOAD_ORDER, table
 
 BLOCK_SCHEMA = "table_name string, key_value bigint, child_table string, child_rows bigint"
@@ -69,7 +70,7 @@ def apply_delete(tables: dict[str, DataFrame], name: str, keys) -> dict[str, Dat
     order_item_id for lines and item_id for recipe rows.
     """
     spark = next(iter(tables.values())).sparkSession
-    wanted = key_frame(spark, keys)
+    wanted = broadcast_if_small(key_frame(spark, keys))
     out = dict(tables)
     key = _parent_key(name)
     out[name] = _remove(tables[name], key, wanted)
