@@ -154,6 +154,20 @@ def test_vector_groups(spark):
     assert vector_groups(table.limit(0)).count() == 0
 
 
+def test_large_group_of_near_vectors_is_linked_whole(spark):
+    rng = np.random.default_rng(4)
+    near = rng.normal(size=64) + 0.23 * rng.normal(size=(12_000, 64))
+    rows = np.concatenate([near, rng.normal(size=(12_000, 64))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = np.concatenate([(part @ unit.T >= 0.9).sum(1) - 1 for part in np.split(unit, 24)])
+    assert want[:12_000].min() > 10_000
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows)}))
+    found = vector_groups(table).orderBy("vec_id").toPandas()
+    assert found["n_links"].sum() >= 0.999 * want.sum()
+    assert (found["n_links"] <= want).all()
+    assert (found["component_id"][:12_000] == 0).all()
+
+
 def test_language_and_quality_on_held_out_documents(spark, data_root):
     read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet"))
     docs = read("documents")
