@@ -1,5 +1,6 @@
 """Text and vector operators against brute force, on small tables that hold odd rows."""
 
+import itertools
 import os
 import random
 
@@ -143,6 +144,21 @@ def test_contamination_survives_replaced_words(spark):
     assert [(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()] == [(1, 4)]
 
 
+def test_contamination_finds_every_way_to_replace_a_fifth_of_the_words(spark):
+    """Quotes of 13 words from a longer text, and whole texts of 1 to 12 words."""
+    items, docs, want = [], [], set()
+    for size in range(1, 14):
+        quote = [f"n{size}x{k}" for k in range(size)]
+        items.append((size, " ".join(quote if size < 13 else ["before"] * 8 + quote + ["after"] * 8)))
+        for replaced in itertools.combinations(range(size), size // 5):
+            want.add((len(docs), size, size - len(replaced)))
+            text = ["other" if k in replaced else w for k, w in enumerate(quote)]
+            docs.append((len(docs), " ".join(["so", *text, "on"])))
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(3)
     a, b = rng.normal(size=(2, 16))

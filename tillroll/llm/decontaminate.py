@@ -18,8 +18,9 @@ from xxhash import xxh64_intdigest
 from tillroll.llm.batches import map_slices, texts
 from tillroll.llm.marks import is_marked, marked
 
-MASKS = ("11011010011", "1110010111")
 WINDOW = 13
+#: The first three fit around any two replaced words in ``WINDOW``.  The others are for shorter benchmark texts.
+MASKS = ("11011010011", "1110010111", "1110111", "1111", "11011", "10111", "11101", "111", "11", "1")
 AGREE = 0.8
 MAX_KNOWN = 500_000
 _WORD = re.compile(r"[^\W_]+")
@@ -36,6 +37,17 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
 
 
+def masks_for(size: int) -> tuple[int, ...]:
+    """Which ``MASKS`` find a benchmark text of ``size`` words, with as many words replaced as may differ."""
+    if size >= WINDOW:
+        return 0, 1, 2
+    if size >= 8:
+        return 0, 1, 2, 3
+    if size >= 5:
+        return 3, 4, 5, 6
+    return (MASKS.index("1" * size),) if size else ()
+
+
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """A hash for each span of ``len(mask)`` words, over the positions marked 1."""
     n = max(0, len(words) - len(mask) + 1)
@@ -54,16 +66,19 @@ def _around(words: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     return [padded[i : i + width] for i in at]
 
 
-def _seeds(df: DataFrame, name: str, table: np.ndarray | None = None) -> DataFrame:
-    """Seeds of each text with the words around them; with ``table``, only those that it marks."""
+def _seeds(df: DataFrame, name: str, table: np.ndarray | None = None, masks: list[int] | None = None) -> DataFrame:
+    """Seeds of each text with the words around them; with ``table``, only those that it marks.
+
+    ``masks`` are the ones to use; without them, each text gets those for its size.
+    """
     shared = df.sparkSession.sparkContext.broadcast(table) if table is not None else None
 
     def work(part):
         out: dict[str, list] = {name: [], "mask": [], "seed": [], f"{name}_words": [], f"{name}_size": []}
         for key, text in zip(part.column(name).to_pylist(), texts(part)):
             words = word_hashes(text)
-            for k, mask in enumerate(MASKS):
-                seeds = seed_hashes(words, mask)
+            for k in masks_for(len(words)) if masks is None else masks:
+                seeds = seed_hashes(words, MASKS[k])
                 at = np.arange(len(seeds))
                 if shared is not None:
                     at = np.flatnonzero(is_marked(shared.value, seeds))
@@ -83,14 +98,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document overlaps a benchmark text if, in 13 neighbouring words laid side by
     side (or the whole benchmark text, if that is shorter), 80 % or more are equal.  Null texts and
-    texts shorter than the shortest seed overlap nothing.  Pairs are returned
+    texts without words overlap nothing.  Pairs are returned
     once, also where rows repeat.
 
     Documents first pass a table of bits, of fixed size, that marks the benchmark's seeds.
     It drops only spans that meet no benchmark seed, whatever the benchmark's size.
     """
     items = _seeds(benchmark.where(F.col("item_id").isNotNull()), "item_id").distinct()
-    met = _seeds(docs.where(F.col("doc_id").isNotNull()), "doc_id", marked(items, "seed")).join(items, ["mask", "seed"])
+    masks = sorted(r.mask for r in items.select("mask").distinct().collect())
+    met = _seeds(docs.where(F.col("doc_id").isNotNull()), "doc_id", marked(items, "seed"), masks).join(items, ["mask", "seed"])
 
     def compare(batches):
         import pyarrow as pa
