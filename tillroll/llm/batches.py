@@ -41,3 +41,34 @@ def texts(part: pa.RecordBatch, name: str = "text") -> list[str]:
 def raw_texts(part: pa.RecordBatch, name: str = "text") -> list[bytes]:
     """The column's strings as UTF-8 bytes, null read as empty."""
     return [t or b"" for t in part.column(name).cast(pa.binary()).to_pylist()]
+
+
+class WordMemory:
+    """What was worked out for words met before, within a bound on memory.
+
+    Words live in two halves.  A full half becomes the older one, and the one before it is forgotten;
+    words that come again move to the younger half.  So frequent words stay.
+    """
+
+    def __init__(self, most_bytes: int = 60_000_000):
+        self.most, self.size = most_bytes // 2, 0
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def recall(self, words: list, learn: Callable[[list], dict]) -> list:
+        """The value of each of the different ``words``; ``learn`` gives those of words not known."""
+        young, old = self.young, self.old
+        missing = [w for w in words if w not in young]
+        again = [w for w in missing if w in old] if old else []
+        for w in again:
+            young[w] = old[w]
+        new = [w for w in missing if w not in young] if again else missing
+        young.update(learn(new) if new else {})
+        found = [young[w] for w in words]
+        for w in missing:
+            self.size += 200 + 3 * len(w) + len(young[w])
+            if len(w) > 80:
+                self.size -= 200 + 3 * len(w) + len(young.pop(w))
+        if self.size > self.most:
+            self.young, self.old, self.size = {}, young, 0
+        return found
