@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return write_table(df, work_dir(df.sparkSession, purpose))
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``stored``, but the table is deleted when the ``with`` block ends, so what outlives it must not read it."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, purpose)
+    try:
+        yield write_table(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component is its smallest reachable node.
 
