@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,15 +19,18 @@ def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterat
             yield batch.slice(at, rows)
 
 
-def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, most: int = SLICE_BYTES) -> DataFrame:
     """``df`` with ``work`` applied to each slice; ``work`` returns the columns of ``schema`` by name."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     to = to_arrow_schema(StructType.fromDDL(schema))
 
+    call = uuid4().hex
+
     def run(batches):
-        for part in slices(batches):
+        begin(call)
+        for part in slices(batches, most):
             columns = work(part)
             yield pa.record_batch([pa.array(columns[f.name], type=f.type) for f in to], schema=to)
 
@@ -59,16 +63,38 @@ class WordMemory:
         """The value of each of the different ``words``; ``learn`` gives those of words not known."""
         young, old = self.young, self.old
         missing = [w for w in words if w not in young]
-        again = [w for w in missing if w in old] if old else []
-        for w in again:
-            young[w] = old[w]
-        new = [w for w in missing if w not in young] if again else missing
-        young.update(learn(new) if new else {})
-        found = [young[w] for w in words]
+        new = []
         for w in missing:
-            self.size += 200 + 3 * len(w) + len(young[w])
-            if len(w) > 80:
-                self.size -= 200 + 3 * len(w) + len(young.pop(w))
+            if w in old:
+                young[w] = old[w]
+            else:
+                new.append(w)
+        if new:
+            young.update(learn(new))
+        found = [young[w] for w in words]
+        for w in [w for w in missing if len(w) > 80]:
+            del young[w]
+        self.size += 250 * len(missing)
         if self.size > self.most:
             self.young, self.old, self.size = {}, young, 0
         return found
+
+
+_held: dict = {}
+
+
+def begin(call: str) -> None:
+    """Forget what this worker process remembers, unless it did so for the same ``call``.
+
+    Worker processes outlive the stages that they serve; so one stage's memory ends where the next begins.
+    """
+    if _held.get("call") != call:
+        _held.clear()
+        _held["call"] = call
+
+
+def remembered(name: str, make: Callable):
+    """What ``make`` returned first within the running call."""
+    if name not in _held:
+        _held[name] = make()
+    return _held[name]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.batches import map_slices, texts
+from tillroll.llm.batches import map_slices, remembered, texts
 from tillroll.llm.marks import is_marked, marked
 
 WINDOW = 13
@@ -24,17 +24,17 @@ MASKS = ("11011010011", "1110010111", "1110111", "1111", "11011", "10111", "1110
 AGREE = 0.8
 MAX_KNOWN = 500_000
 _WORD = re.compile(r"[^\W_]+")
-_known: dict[str, int] = {}
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A number for each word, ignoring letter case and marks."""
-    if len(_known) > MAX_KNOWN:
-        _known.clear()
+    known = remembered("words", dict)
+    if len(known) > MAX_KNOWN:
+        known.clear()
     words = _WORD.findall(text.lower())
-    for w in set(words).difference(_known):
-        _known[w] = xxh64_intdigest(w.encode()) | 1
-    return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+    for w in set(words).difference(known):
+        known[w] = xxh64_intdigest(w.encode()) | 1
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def masks_for(size: int) -> tuple[int, ...]:

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.functions.sizing import broadcast_if_small
 from tillroll.llm.batches import map_slices, texts
 
-SAMPLE_DOCS = 400
+SAMPLES = 400
 SAMPLE_CHARS = 1_000
 CHUNK = 8_192
 NARROW = 0.01
@@ -29,22 +30,32 @@ def letters_only(text: str) -> bytes:
     return text.encode() if any(map(str.isalpha, text)) else b""
 
 
-def learn_languages(labelled: DataFrame, *, docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """A dictionary of raw text for each ``lang``, from at most ``docs`` documents of ``chars`` characters.
+def learn_languages(labelled: DataFrame, *, samples: int = SAMPLES, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
+    """A dictionary of raw text for each ``lang``, from at most ``samples`` pieces of ``chars`` characters.
 
-    The documents are those with the smallest hashes, so the choice is repeatable and ignores order.
+    All texts are cut into such pieces from end to end, and those with the smallest hashes are taken.  So each part of a
+    text may be learned from, and the choice is repeatable.  Rows with a null language or text are
+    ignored; repeated rows give repeated pieces.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    pieces = F.ceil(F.length("text") / chars).cast("int")
+    known = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "doc_id", "text", pieces.alias("pieces"))
+    # Only hashes below a bound are sent on, which leaves about twice the pieces needed, however many tasks there are.
+    share = F.least(F.lit(1.0), 2.0 * samples / F.sum("pieces"))
+    shares = known.groupBy("lang").agg(share.alias("share"))
+    h = F.xxhash64("doc_id", "at")
+    order = Window.partitionBy("lang").orderBy("h", "doc_id", "at", "text")
     rows = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("lang", "doc_id", F.substring("text", 1, chars).alias("text"))
-        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs)
+        known.join(broadcast_if_small(shares), "lang")
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumn("h", h).where(F.col("h") / 2.0**64 + 0.5 <= F.col("share"))
+        .select("lang", "doc_id", "at", "h", F.substr("text", F.col("at") * chars + 1, F.lit(chars)).alias("text"))
+        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= samples)
         .orderBy("lang", "n").collect()
     )
-    samples: dict[str, list[bytes]] = {}
+    found: dict[str, list[bytes]] = {}
     for r in rows:
-        samples.setdefault(r["lang"], []).append(letters_only(r["text"]))
-    return {lang: b" ".join(found) for lang, found in samples.items() if any(found)}
+        found.setdefault(r["lang"], []).append(letters_only(r["text"]))
+    return {lang: b" ".join(texts) for lang, texts in found.items() if any(texts)}
 
 
 def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], *, narrow: float = NARROW) -> DataFrame:

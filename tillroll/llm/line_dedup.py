@@ -25,14 +25,15 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int =
 
     A null or empty text is one empty line and comes back empty.  Rows with the same ``doc_id`` are one
     document when repeats are counted.  A row without ``doc_id`` is returned
-    unchanged and counts for nothing.  With ``carry``, the other
-    input columns come along; those named ``n_lines``, ``n_dropped`` or ``gone`` do not.
+    unchanged and counts for nothing.  With ``carry``, ``carried`` is a struct of
+    all other columns that came in, whatever their names.
 
     Only hashes, ids and positions of lines are shuffled, and counted before
     they meet; the text moves once, to its own list of dropped positions.
     """
-    rest = [c for c in docs.columns if carry and c.lower() not in ("doc_id", "text", "n_lines", "n_dropped", "gone")]
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *(f"`{c}`" for c in rest))
+    others = [f"`{c}`" for c in docs.columns if c.lower() != "text"]
+    carried = [F.struct(*others).alias("carried")] if carry else []
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carried)
     key = F.col("key")
     lines = (
         docs.where(F.col("doc_id").isNotNull())
@@ -61,7 +62,7 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int =
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.size(every).cast("long").alias("n_lines"),
         F.coalesce(F.size(every) - F.size(stay), F.lit(0)).cast("long").alias("n_dropped"),
-        *(f"`{c}`" for c in rest),
+        *(["carried"] if carry else []),
     )
 
 

@@ -17,24 +17,24 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.functions.graph import stored
-from tillroll.llm.batches import map_slices, raw_texts
+from tillroll.llm.batches import map_slices, raw_texts, remembered
 from tillroll.llm.repeats import at_edge, covered, repeated_runs, runs_of, with_spans
 
 SEED_WORDS = 5
 SHARD_PASSAGES = 10_000
 LEAST_SHARDS = 64
 MAX_KNOWN = 400_000
-_known: dict[bytes, int] = {}
 
 
 def word_symbols(text: bytes) -> np.ndarray:
     """A number for each word; words are what ASCII blanks separate."""
-    if len(_known) > MAX_KNOWN:
-        _known.clear()
+    known = remembered("words", dict)
+    if len(known) > MAX_KNOWN:
+        known.clear()
     words = text.split()
-    for w in set(words).difference(_known):
-        _known[w] = xxh64_intdigest(w)
-    return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+    for w in set(words).difference(known):
+        known[w] = xxh64_intdigest(w)
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def _passages(docs: DataFrame, words: int, table: np.ndarray) -> DataFrame:

@@ -13,7 +13,7 @@ new words are checked against the sentencepiece library.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,16 +21,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_slices, texts
+from tillroll.llm.batches import WordMemory, map_slices, remembered, texts
 
 SPACE = "▁"
-MAX_WORDS = 400_000
-MAX_KEPT_CHARS = 80
+MAX_PARTS = 250_000
 _SPACED = re.compile(" +[^ ]*")
 
 
 class PieceEncoder:
-    """Encodes with one vocabulary; keeps at most ``MAX_WORDS`` words in memory."""
+    """Encodes with one vocabulary; remembers words that it met lately."""
 
     def __init__(self, model: bytes):
         self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -45,7 +44,7 @@ class PieceEncoder:
         if any(pair[1] == SPACE != pair[0] for pair in self.adjacent):
             raise ValueError("the vocabulary has pieces that run from a word into the next space")
         self.end_id = lib.eos_id()
-        self.words: dict[str, bytes] = {}
+        self.words = WordMemory(100_000_000)
         self.parts: dict[str, list[int]] = {}
 
     def merge(self, symbols: str) -> list[int]:
@@ -89,7 +88,7 @@ class PieceEncoder:
             ids = self.parts.get(part)
             if ids is None:
                 ids = self.merge(part)
-                if len(part) <= MAX_KEPT_CHARS:
+                if len(part) <= 20:
                     self.parts[part] = ids
             out += ids
         return out
@@ -103,31 +102,27 @@ class PieceEncoder:
             if "" in words:  # runs of spaces stay with the word after them
                 words = [w[1:] for w in _SPACED.findall(" " + text)] if text else []
             split.append(words)
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        if len(self.parts) > MAX_WORDS:
+        if len(self.parts) > MAX_PARTS:
             self.parts.clear()
-        known, odd = self.words, set()
-        new = list(set().union(*split).difference(known))
-        for word, want in zip(new, self.library.encode(new, num_threads=1)):
-            ids = self.encode_word(word)
-            if ids != want and word:
-                ids = want
-                odd.add(word)
-            known[word] = np.array(ids, "<i4").tobytes()
-        end = np.array([self.end_id], "<i4").tobytes()
+        odd: set[str] = set()
+
+        def learn(new: list[str]) -> dict[str, bytes]:
+            out = {}
+            for word, want in zip(new, self.library.encode(new, num_threads=1)):
+                ids = self.encode_word(word)
+                if ids != want and word:
+                    ids = want
+                    odd.add(word)
+                out[word] = array("i", ids).tobytes()
+            return out
+
+        listed = list(set().union(*split))
+        known = dict(zip(listed, self.words.recall(listed, learn)))
+        end = array("i", [self.end_id]).tobytes()
         found = [np.frombuffer(b"".join([known[w] for w in words]) + end, "<i4") for words in split]
-        for word in new:
-            if len(word) > MAX_KEPT_CHARS:
-                del known[word]
         return found, [len(odd.intersection(words)) if odd else 0 for words in split]
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
-
-
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``ids`` (with the end id), ``decoded`` (the text that the ids give back), ``n_corrected``.
 
@@ -140,7 +135,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         model = f.read()
 
     def work(part):
-        encoder = _encoder(model)
+        encoder = remembered("encoder", lambda: PieceEncoder(model))
         found, odd = encoder.encode(texts(part))
         return {
             "doc_id": part.column("doc_id"), "ids": found,
@@ -149,7 +144,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         }
 
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), work,
-                      "doc_id long, ids array<int>, decoded string, n_corrected int")
+                      "doc_id long, ids array<int>, decoded string, n_corrected int", most=8_000_000)
 
 
 def piece_report(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.graph import stored
+from tillroll.functions.graph import stored, stored_for_now
 from tillroll.llm.batches import map_slices, raw_texts
 from tillroll.llm.marks import is_marked, marked
 
@@ -132,18 +132,19 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, seed: int, rep
     ends = (F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     seeds = map_runs(docs, symbols, window, seed, lambda r, _: {"seed": r.seed}, "seed long")
     table = marked(seeds.groupBy("seed").agg(*ends).where(repeated), "seed")
-    runs = stored(
-        map_runs(docs, symbols, window, seed,
-                 lambda r, i: {"seed": r.seed[i], "whole": r.whole[i], "start": r.start[i], "count": r.count[i]},
-                 "seed long, whole long, start long, count long", by_seed, table),
-        "runs",
+    marked_runs = map_runs(
+        docs, symbols, window, seed,
+        lambda r, i: {"seed": r.seed[i], "whole": r.whole[i], "start": r.start[i], "count": r.count[i]},
+        "seed long, whole long, start long, count long", by_seed, table,
     )
-    kinds = stored(runs.groupBy("seed", "whole").agg(*ends), "run-kinds")
-    spans = runs.join(kinds.where(repeated), ["seed", "whole"]).where(gone).select("doc_id", "start", "count")
-    # Further copies of a run are settled by now.  So its first document stands for all when windows are compared.
-    several = stored(kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-seeds")
-    edges = kinds.join(several, "seed").select(F.col("whole").bitwiseXOR(F.col("first")).alias("key"))
-    return Repeats(spans, marked(edges, "key"))
+    with stored_for_now(marked_runs, "runs") as runs, stored_for_now(runs.groupBy("seed", "whole").agg(*ends), "run-kinds") as kinds:
+        spans = runs.join(kinds.where(repeated), ["seed", "whole"]).where(gone).select("doc_id", "start", "count")
+        spans = stored(spans, "repeated-runs")
+        # Further copies of a run are settled by now.  So its first document stands for all when windows are compared.
+        several = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        with stored_for_now(several, "mixed-seeds") as several:
+            edges = kinds.join(several, "seed").select(F.col("whole").bitwiseXOR(F.col("first")).alias("key"))
+            return Repeats(spans, marked(edges, "key"))
 
 
 def covered(sizes: list[int], spans: pa.ListArray, window: int) -> Iterator[np.ndarray | None]:

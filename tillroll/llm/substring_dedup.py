@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.graph import stored
+from tillroll.functions.graph import stored, stored_for_now
 from tillroll.llm.batches import map_slices, raw_texts
 from tillroll.llm.repeats import at_edge, covered, map_runs, mixed, repeated_runs, with_spans
 
@@ -37,11 +37,11 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = 400) -> DataFrame:
         at = np.repeat(r.start[i] - np.cumsum(r.count[i]) + r.count[i], r.count[i]) + np.arange(r.count[i].sum())
         return {"seed": np.repeat(r.seed[i], r.count[i]), "window": r.windows[at - (r.start[0] if len(r.start) else 0)], "start": at}
 
-    windows = stored(
-        map_runs(docs, byte_symbols, window, seed, single, "seed long, window long, start long", at_edge, found.edges), "windows"
-    )
-    twice = windows.groupBy("seed", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    edges = windows.join(stored(twice, "repeated-windows"), ["seed", "window"]).select("doc_id", "start", F.lit(1).cast("long").alias("count"))
+    at_edges = map_runs(docs, byte_symbols, window, seed, single, "seed long, window long, start long", at_edge, found.edges)
+    with stored_for_now(at_edges, "windows") as windows:
+        twice = windows.groupBy("seed", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        with stored_for_now(twice, "repeated-windows") as twice:
+            edges = stored(windows.join(twice, ["seed", "window"]).select("doc_id", "start", F.lit(1).cast("long").alias("count")), "edges")
 
     def cut(part):
         out: dict[str, list] = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}

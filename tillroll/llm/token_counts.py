@@ -15,7 +15,6 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import WordMemory, map_slices
+from tillroll.llm.batches import WordMemory, map_slices, remembered
 
 LIMIT = 2048
 #: Letters that stay single characters in lower case and never join with what follows.
@@ -221,11 +220,6 @@ class PrefixCounter:
         return [bytes(view[a : b - 1]) for a, b in zip(at.tolist(), at[1:].tolist())], totals
 
 
-@lru_cache(maxsize=1)
-def _counter(definition: str) -> PrefixCounter:
-    return PrefixCounter(definition)
-
-
 def count_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``steps``, a signed byte for each character of the text.
 
@@ -241,11 +235,11 @@ def count_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def work(part):
         text = part.column("text").fill_null("")
-        steps, totals = _counter(definition).steps(text)
+        steps, totals = remembered("counter", lambda: PrefixCounter(definition)).steps(text)
         return {"doc_id": part.column("doc_id"), "n_bytes": pc.binary_length(text).cast(pa.int64()), "n_tokens": totals, "steps": steps}
 
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), work,
-                      "doc_id long, n_bytes long, n_tokens long, steps binary")
+                      "doc_id long, n_bytes long, n_tokens long, steps binary", most=8_000_000)
 
 
 def fit_budget(counted: DataFrame, most: int) -> DataFrame:

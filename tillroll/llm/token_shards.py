@@ -15,7 +15,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -29,12 +28,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tillroll.functions.sizing import work_dir
-from tillroll.llm.batches import slices
+from tillroll.functions.sizing import broadcast_if_small, work_dir
+from tillroll.llm.batches import WordMemory, begin, remembered, slices
 
 SHARD_IDS = 2_000_000
 BLOCK_BYTES = 64
-MAX_WORDS = 500_000
 # Latin letters, but for the one that becomes two characters in lower case.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 SHARD_SCHEMA = (
@@ -54,6 +52,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, zeros = [], []
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for level in range(bits - 1, -1, -1):
             bit = (ids >> level & 1).astype(bool)
             planes.append(np.packbits(bit).tobytes())
@@ -122,7 +121,7 @@ class WaveletMatrix:
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers up to ``MAX_WORDS`` words.
+    """Encodes texts word by word and remembers those it met lately.
 
     Only for vocabularies whose merges never cross white space and which drop it.
     """
@@ -132,7 +131,10 @@ class WordTokenizer:
         self.bits = max(1, (self.library.get_vocab_size() - 1).bit_length())
         self.ends_word = np.zeros(1 << self.bits, bool)
         self.ends_word[[i for token, i in self.library.get_vocab().items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
+        self.words = WordMemory(140_000_000)
+        ids = lambda text: self.library.encode(text, add_special_tokens=False).ids
+        if ids("Word word.\nword") != ids("word") * 2 + ids(".") + ids("word") or not self.ends_word[ids("word")[-1]]:
+            raise ValueError("the vocabulary must lower letters, drop white space, mark word ends and keep marks apart")
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         found = self.library.encode_batch_fast(words, add_special_tokens=False)
@@ -152,13 +154,13 @@ class WordTokenizer:
                 out.update(self._encode_words(group))
         return out
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
         # Sentence marks after letters are tokens of their own; so such a word is looked up without them.
         cores = [w.rstrip(".,!|;:") for w in new]
         cores = [c.lower() if LETTERS.fullmatch(c) else "" for c in cores]
         rests = [w[len(c):] for w, c in zip(new, cores)]
         parts = self._encode_plain(list(set(cores) - {""})) | self._encode_words(list(set(rests))) | {"": b""}
-        self.words.update((w, parts[c] + parts[r]) for w, c, r in zip(new, cores, rests))
+        return {w: parts[c] + parts[r] for w, c, r in zip(new, cores, rests)}
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers; none for a null."""
@@ -166,26 +168,14 @@ class WordTokenizer:
             return []
         split = pc.split_pattern(pc.replace_substring(column.fill_null(""), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        listed = words.dictionary.to_pylist()
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        new = [w for w in listed if w not in self.words]
-        self._learn(new)
-        ids = pa.array([self.words[w] for w in listed], pa.large_binary()).take(words.indices)
-        for w in new:
-            if len(w) > 80:
-                del self.words[w]
+        known = self.words.recall(words.dictionary.to_pylist(), self._learn)
+        ids = pa.array(known, pa.large_binary()).take(words.indices)
         offsets = split.offsets.to_numpy()
         at = np.frombuffer(ids.buffers()[1], np.int64)[offsets - offsets[0]].tolist()
         data = memoryview(ids.buffers()[2] or b"")
         return [bytes(data[a:b]) for a, b in zip(at, at[1:])]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
-
-
 def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, *, end_id: int) -> None:
     """Encode every text, append ``end_id``, and write the ids to ``path`` in ascending ``doc_id`` order.
 
@@ -197,7 +187,9 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, *, end_i
     schema = to_arrow_schema(StructType.fromDDL(SHARD_SCHEMA))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = _tokenizer(definition), np.array([end_id], "<u4").tobytes()
+        begin(path)
+        tokenizer = remembered("tokenizer", lambda: WordTokenizer(definition))
+        end = np.array([end_id], "<u4").tobytes()
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         held: list[bytes] = []
@@ -209,7 +201,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, *, end_i
             values = [part, number, matrix.n, doc_ids, ends, [p.tobytes() for p in matrix.planes], matrix.zeros]
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
-        for piece in slices(batches):
+        for piece in slices(batches, 8_000_000):
             for doc_id, ids in zip(piece.column("doc_id").to_pylist(), tokenizer.encode(piece.column("text"))):
                 doc_ids.append(doc_id)
                 held.append(ids + end)
@@ -228,27 +220,13 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, *, end_i
     )
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` of each stored document."""
-    table = spark.read.parquet(path)
+def read_token_shards(spark: SparkSession, path: str, *, with_ids: bool = True) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``crc32`` and ``ids`` of each stored document.
 
-    def unpack(batches):
-        for batch in batches:
-            for r in batch.to_pylist():
-                ids = WaveletMatrix(r["n_ids"], r["planes"], r["zeros"]).ids().astype(np.int32)
-                ends = np.array(r["ends"], np.int64)
-                starts = np.concatenate([[0], ends[:-1]])
-                for at in range(0, len(ends), 1000):
-                    a, b = starts[at : at + 1000], ends[at : at + 1000]
-                    lists = pa.ListArray.from_arrays(np.append(a, b[-1]).astype(np.int32) - int(a[0]), ids[a[0] : b[-1]])
-                    n = len(a)
-                    yield pa.record_batch({
-                        "part": pa.array([r["part"]] * n, pa.int32()), "shard": pa.array([r["shard"]] * n, pa.int32()),
-                        "doc_id": pa.array(r["doc_ids"][at : at + 1000], pa.int64()),
-                        "inside": pa.array(a), "n_tokens": pa.array(b - a), "ids": lists,
-                    })
-
-    docs = table.mapInArrow(unpack, "part int, shard int, doc_id long, inside long, n_tokens long, ids array<int>")
+    ``crc32`` is the checksum of the ids as little-endian unsigned 32-bit numbers.  Without ``with_ids``, only it is
+    worked out from the stored ids.
+    """
+    table = spark.read.parquet(path)
     # Sums over files, then over a file's shards: neither window holds more than a row for each.
     parts = table.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -257,9 +235,27 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
         table.select("part", "shard", "n_ids").join(parts.select("part", before.alias("before")), "part")
         .select("part", "shard", (F.col("before") + F.coalesce(F.sum("n_ids").over(within), F.lit(0))).alias("offset"))
     )
-    return docs.join(offsets, ["part", "shard"]).select(
-        "doc_id", (F.col("offset") + F.col("inside")).alias("start"), "n_tokens", "ids"
-    )
+
+    def unpack(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                ids = WaveletMatrix(r["n_ids"], r["planes"], r["zeros"]).ids()
+                data = memoryview(ids.astype("<u4", copy=False).tobytes())
+                ends = np.array(r["ends"], np.int64)
+                starts = np.concatenate([[0], ends[:-1]])
+                for at in range(0, len(ends), 1000):
+                    a, b = starts[at : at + 1000], ends[at : at + 1000]
+                    columns = {
+                        "doc_id": pa.array(r["doc_ids"][at : at + 1000], pa.int64()), "start": pa.array(a + r["offset"]),
+                        "n_tokens": pa.array(b - a), "crc32": pa.array([zlib.crc32(data[4 * i : 4 * j]) for i, j in zip(a, b)], pa.int64()),
+                    }
+                    if with_ids:
+                        places = np.append(a, b[-1]).astype(np.int32) - int(a[0])
+                        columns["ids"] = pa.ListArray.from_arrays(places, ids[a[0] : b[-1]].astype(np.int32))
+                    yield pa.record_batch(columns)
+
+    schema = "doc_id long, start long, n_tokens long, crc32 long" + ", ids array<int>" * with_ids
+    return table.join(broadcast_if_small(offsets), ["part", "shard"]).mapInArrow(unpack, schema)
 
 
 def token_shard_report(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -268,8 +264,4 @@ def token_shard_report(spark: SparkSession, data_dir: str, tokenizer_file: str |
     path = work_dir(spark, "token-shards")
     write_token_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file, path, end_id=2)
 
-    @F.pandas_udf("long")
-    def crc(ids):
-        return ids.map(lambda x: zlib.crc32(np.asarray(x, "<i4").tobytes()))
-
-    return read_token_shards(spark, path).select("doc_id", "start", "n_tokens", crc("ids").alias("ids_crc32"))
+    return read_token_shards(spark, path, with_ids=False).withColumnRenamed("crc32", "ids_crc32")

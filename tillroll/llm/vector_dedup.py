@@ -139,8 +139,11 @@ def vector_links(values: DataFrame, least: float, *, trees: int = TREES, leaf: i
     task holds more than two blocks at a time.
     """
     n = values.count()
-    # With few vectors the sample is whole; else the smallest hashes are as good as random.
-    rows = values.orderBy(F.xxhash64("node")).limit(SAMPLE).select("v").toArrow().column("v").to_numpy() if n else []
+    # With few vectors the sample is whole; else the smallest hashes are as good as random.  Tasks only send hashes
+    # below a bound that leaves about twice the sample, so what they send doesn't grow with their number.
+    h, few = F.xxhash64("node"), min(1.0, 2 * SAMPLE / max(1, n))
+    sample = values.where(h / 2.0**64 + 0.5 <= few).orderBy(h, "node").limit(SAMPLE)
+    rows = sample.select("v").toArrow().column("v").to_numpy() if n else []
     if not len(rows):
         return values.select("node", F.col("node").alias("root"), F.col("n").alias("others")).limit(0)
     sample = np.stack(rows)
