@@ -1,7 +1,10 @@
 """Preparing a text corpus for training, stage by stage.
 
 Each stage reads what the one before it kept.  All but the last return the
-columns of ``documents``; the last returns each document's token ids.
+columns of ``documents``, and any others that it has; the last returns each document's token ids.
+
+Null texts are read as empty.  Rows without ``doc_id`` pass every stage unless their text alone decides; repeated rows
+are kept or dropped together.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,10 +32,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds, and documents that have nothing left."""
-    kept = drop_repeated_lines(docs, carry=True)
-    emptied = (F.col("n_dropped") > 0) & (F.btrim("text") == "")
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return kept.where(~emptied).withColumn("n_chars", n_chars).select(*docs.columns)
+    cut = F.col("n_dropped") > 0
+    changed = {"text": F.col("text"), "n_chars": F.when(cut, F.length("text")).otherwise(F.col("carried")["n_chars"])}
+    columns = [
+        (changed[c] if c in changed else F.col("carried")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns
+    ]
+    return drop_repeated_lines(docs, carry=True).where(~(cut & (F.btrim("text") == ""))).select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
