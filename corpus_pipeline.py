@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.sizing import work_dir
+from tillroll.functions.graph import stored
+from tillroll.functions.sizing import broadcast_if_small, work_dir
 from tillroll.llm.decontaminate import find_contamination
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.pieces import encode_pieces
@@ -23,11 +24,16 @@ from tillroll.llm.simhash import simhash_groups
 from tillroll.sources.files import write_table
 
 
+def leave_out(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``found``; their texts are only shuffled if there are too many ids to broadcast."""
+    ids = stored(found.select("doc_id").where("doc_id is not null").distinct(), "left-out")
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose quality score is below the threshold."""
     scores = quality_scores(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = scores.where(F.col("score") < THRESHOLD).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return leave_out(docs, scores.where(F.col("score") < THRESHOLD))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,14 +48,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
-    extra = simhash_groups(docs, shingle_words=3, max_bits=2).where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti")
+    extra = simhash_groups(docs, shingle_words=3, max_bits=2).where("doc_id != component_id")
+    return leave_out(docs, extra)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return leave_out(docs, find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
