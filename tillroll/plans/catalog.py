@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sizing import work_dir
 from tillroll.sources import catalog
-from tillroll.sources.tables import SEVEN, read_table, read_tables
+from tillroll.sources.tables import SEVEN, read_table, read_tables, table_path
 
 
 def _database(spark: SparkSession, database: str | None) -> str:
@@ -24,7 +24,8 @@ def _database(spark: SparkSession, database: str | None) -> str:
 
 
 def _input_schemas(spark: SparkSession, data_dir: str) -> dict:
-    return {n: read_table(spark, data_dir, n).schema for n in SEVEN}
+    """The columns, order and types of the stored tables."""
+    return {n: spark.read.parquet(table_path(data_dir, n)).schema for n in SEVEN}
 
 
 def create_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

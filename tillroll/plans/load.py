@@ -11,6 +11,7 @@ preparation step (including new keys) is deterministic.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.sizing import work_dir
 from tillroll.operators import integrity, keys, pricing
 from tillroll.operators.cleaning import current_orders, dedupe_order_lines
+from tillroll.operators.quarantine import judge_rows
 from tillroll.schema import LOAD_ORDER
+from tillroll.sources.files import write_table
 from tillroll.sources.tables import declared_schema, read_tables, table_path
 
 MARKER = "_COMMITTED"
@@ -104,6 +107,34 @@ def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, violations bigint")
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a dataset despite faulty rows, and return the orders that were written.
+
+    The seven tables are prepared as in ``load_dataset``.  Valid rows are written as tables; the others go to ``quarantine``
+    with the ``rules`` that they break and the ``round`` in which they had to go.  Orders follow their store, and
+    lines their order or item; an order whose customer is absent or set aside stays without one.
+    Totals are computed again from the lines that remain.  ``report`` holds the rows written and set aside for each
+    table.  Nothing counts until all is written, so earlier tables stay in force if the load fails.
+    """
+    attempts = Attempts(spark, output_dir or work_dir(spark, "quarantine-load"))
+    target = attempts.new()
+    judged = judge_rows(prepare(read_tables(spark, data_dir, enforce=True)))
+    valid = {name: rows.where("round IS NULL").drop("round", "rules") for name, rows in judged.items()}
+    valid["order_headers"] = pricing.with_totals(valid["order_headers"], valid["order_items"])
+    for name in LOAD_ORDER:
+        write_table(valid[name].select(*declared_schema(name).names), table_path(target, name))
+        write_table(judged[name].where("round IS NOT NULL"), table_path(f"{target}/quarantine", name))
+    count = lambda kept: F.count(F.when(F.col("round").isNull() == kept, 1))
+    report = reduce(DataFrame.unionByName, [
+        judged[name].agg(count(True).alias("written"), count(False).alias("quarantined"))
+        .select(F.lit(name).alias("table_name"), "written", "quarantined")
+        for name in LOAD_ORDER
+    ])
+    write_table(report, f"{target}/report")
+    attempts.commit(target)
+    return spark.read.schema(declared_schema("order_headers")).parquet(table_path(target, "order_headers"))
+
+
 def resume_load_after_stop(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Finish a load into ``output_dir`` that may have been stopped partway.
 

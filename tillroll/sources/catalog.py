@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 
 from tillroll.schema import LOAD_ORDER, table, type_name
 
-_DDL_TYPES = {"bigint": "BIGINT", "int": "INT", "string": "STRING", "decimal(10,2)": "DECIMAL(10,2)",
-              "timestamp_ntz": "TIMESTAMP_NTZ"}
-
 
 class TableExists(RuntimeError):
     """create_tables found one of the tables already present; nothing was created."""
@@ -48,7 +45,7 @@ def create_tables(spark: SparkSession, database: str, schemas: dict[str, T.Struc
     for name in LOAD_ORDER:
         spec = table(name)
         fields = (schemas or {}).get(name) or spec.schema
-        cols = ", ".join(f"{_quote(f.name)} {_DDL_TYPES[type_name(f.dataType)]}" for f in fields.fields)
+        cols = ", ".join(f"{_quote(f.name)} {type_name(f.dataType)}" for f in fields.fields)
         spark.sql(f"CREATE TABLE {_quote(database)}.{_quote(name)} ({cols}) USING parquet")
         nullable = {c.name: c.nullable for c in spec.columns}
         for pos, f in enumerate(spark.table(f"{_quote(database)}.{_quote(name)}").schema.fields, start=1):
