@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,23 @@ FROM p JOIN s s1 ON s1.item_id = item_a JOIN s s2 ON s2.item_id = item_b
 """
 
 
+def frequent_item_sets(lines: DataFrame, *, one_in: int = 5_000, min_items: int = 3) -> DataFrame:
+    """Every set of ``min_items`` items or more that at least two baskets and one in ``one_in`` of them hold.
+
+    Baskets are folded into prefix trees, one for each group of items, which are mined independently.
+    """
+    baskets = stored(lines.groupBy("order_id").agg(F.collect_set("item_id").alias("basket")).select("basket"), "baskets")
+    total = baskets.count()
+    if not total:
+        return lines.sparkSession.createDataFrame([], "items string, size int, baskets bigint")
+    least = max(2, -(-total // one_in))
+    found = FPGrowth(itemsCol="basket", minSupport=min(1.0, (least - 0.5) / total)).fit(baskets).freqItemsets
+    return found.where((F.size("items") >= min_items) & (F.col("freq") >= least)).select(
+        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("items"), F.size("items").alias("size"),
+        F.col("freq").alias("baskets"),
+    )
+
+
 def dashboard_extract(
     lines: DataFrame, headers: DataFrame, stores: DataFrame, customers: DataFrame, menu: DataFrame
 ) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.sizing import work_dir
-from tillroll.operators import baskets, customers, forecast, linking
+from tillroll.operators import baskets, customers, forecast, linking, signups, visitors
 from tillroll.plans.load import Attempts
 from tillroll.sources.files import write_table
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.versioned import VersionedTable
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,26 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.items_bought_together(read_table(spark, data_dir, "order_items"))
 
 
+def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more items that are often ordered together."""
+    return baskets.frequent_item_sets(read_table(spark, data_dir, "order_items"))
+
+
+def match_signup_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing accounts that hand-written sign-up forms belong to."""
+    forms = spark.read.parquet(table_path(data_dir, "signup_forms"))
+    return signups.match_signup_forms(forms, read_table(spark, data_dir, "customers"))
+
+
+def distinct_customers_by_period(
+    spark: SparkSession, data_dir: str, first_month: str = "2024-01-01", last_month: str = "2025-12-01", output_dir: str | None = None
+) -> DataFrame:
+    """Write a sketch of each store's customers a day, and answer every period of whole months from these alone."""
+    held = VersionedTable(spark, output_dir or work_dir(spark, "customer-sketches"))
+    sketches = held.write(visitors.daily_sketches(read_table(spark, data_dir, "order_headers")))
+    return visitors.customers_by_period(sketches, first_month, last_month)
+
+
 def dashboard_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one wide table of order lines."""
     names = ("order_items", "order_headers", "stores", "customers", "menu_items")

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audits, cleaning, pricing, reports, sales, store_reports
-from tillroll.sources.tables import SEVEN, read_table, read_tables
+from tillroll.operators import audits, cleaning, pricing, reports, sales, stock, store_reports
+from tillroll.sources.tables import SEVEN, read_table, read_tables, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,6 +120,14 @@ def category_sales(spark, data_dir):
     return sales.category_sales(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "menu_items"))
 
 
+def ingredient_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ingredient's stock day by day, when it ran out and how much was lacking."""
+    read = lambda name: read_table(spark, data_dir, name)
+    deliveries = spark.read.parquet(table_path(data_dir, "ingredient_deliveries"))
+    return stock.ingredient_stock_ledger(
+        read("ingredients"), deliveries, read("menu_item_ingredients"), read("order_items"), read("order_headers"))
+
+
 def ingredient_consumption(spark, data_dir):
     """Quantity of each ingredient used by all sold units: recipe x units sold."""
     return sales.ingredient_consumption(
