@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.graph import stored
 from tillroll.functions.sizing import work_dir
-from tillroll.operators import baskets, customers, forecast, linking, signups, visitors
+from tillroll.operators import baskets, copies, customers, forecast, linking, signups, visitors
 from tillroll.plans.load import Attempts
 from tillroll.sources.files import write_table
 from tillroll.sources.tables import read_table, table_path
@@ -36,6 +37,21 @@ def match_signup_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.match_signup_forms(forms, read_table(spark, data_dir, "customers"))
 
 
+def sync_customers_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Differences between the customers and their older copy; also writes the copy anew, equal to the customers.
+
+    The new copy is a further version of the table in ``output_dir``, so a failed run leaves the one before in force.
+    """
+    held = VersionedTable(spark, output_dir or work_dir(spark, "customers-copy"))
+    customers_ = read_table(spark, data_dir, "customers")
+    copy = held.read(customers_.schema)
+    if copy is None:
+        copy = spark.read.schema(customers_.schema).parquet(table_path(data_dir, "customers_copy"))
+    found = stored(copies.copy_differences(customers_, copy, "customer_id"), "copy-differences")
+    held.write(customers_)
+    return found
+
+
 def distinct_customers_by_period(
     spark: SparkSession, data_dir: str, first_month: str = "2024-01-01", last_month: str = "2025-12-01", output_dir: str | None = None
 ) -> DataFrame:

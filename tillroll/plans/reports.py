@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audits, cleaning, pricing, reports, sales, stock, store_reports
+from tillroll.operators import audits, cleaning, pricing, reports, rhythm, sales, stock, store_reports
 from tillroll.sources.tables import SEVEN, read_table, read_tables, table_path
 
 
@@ -120,6 +120,11 @@ def category_sales(spark, data_dir):
     return sales.category_sales(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "menu_items"))
 
 
+def store_rhythm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods between the days on which a store's weekly rhythm of orders changed for good."""
+    return rhythm.store_rhythm_changes(read_table(spark, data_dir, "order_headers"))
+
+
 def ingredient_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingredient's stock day by day, when it ran out and how much was lacking."""
     read = lambda name: read_table(spark, data_dir, name)
