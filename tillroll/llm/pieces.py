@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import WordMemory, map_slices, remembered, texts
 
 SPACE = "▁"
-MAX_PARTS = 250_000
+MAX_PARTS = 150_000
 _SPACED = re.compile(" +[^ ]*")
 
 
@@ -44,7 +44,7 @@ class PieceEncoder:
         if any(pair[1] == SPACE != pair[0] for pair in self.adjacent):
             raise ValueError("the vocabulary has pieces that run from a word into the next space")
         self.end_id = lib.eos_id()
-        self.words = WordMemory(100_000_000)
+        self.words = WordMemory(80_000_000)
         self.parts: dict[str, list[int]] = {}
 
     def merge(self, symbols: str) -> list[int]:
@@ -139,12 +139,12 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         found, odd = encoder.encode(texts(part))
         return {
             "doc_id": part.column("doc_id"), "ids": found,
-            "decoded": encoder.library.decode([ids.tolist() for ids in found], num_threads=1) if found else [],
+            "decoded": [encoder.library.decode(ids.tolist()) for ids in found],
             "n_corrected": odd,
         }
 
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), work,
-                      "doc_id long, ids array<int>, decoded string, n_corrected int", most=8_000_000)
+                      "doc_id long, ids array<int>, decoded string, n_corrected int", most=2_000_000)
 
 
 def piece_report(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
