@@ -90,6 +90,7 @@ def begin(call: str) -> None:
     """
     if _held.get("call") != call:
         _held.clear()
+        pa.default_memory_pool().release_unused()
         _held["call"] = call
 
 

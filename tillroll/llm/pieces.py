@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import WordMemory, map_slices, remembered, texts
 
 SPACE = "▁"
-MAX_PARTS = 150_000
+MEMORY = 120_000_000
 _SPACED = re.compile(" +[^ ]*")
 
 
 class PieceEncoder:
     """Encodes with one vocabulary; remembers words that it met lately."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, memory: int = MEMORY):
         self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(lib.get_piece_size())
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -44,7 +44,8 @@ class PieceEncoder:
         if any(pair[1] == SPACE != pair[0] for pair in self.adjacent):
             raise ValueError("the vocabulary has pieces that run from a word into the next space")
         self.end_id = lib.eos_id()
-        self.words = WordMemory(80_000_000)
+        self.words = WordMemory(memory * 2 // 3)
+        self.most_parts = memory // 800
         self.parts: dict[str, list[int]] = {}
 
     def merge(self, symbols: str) -> list[int]:
@@ -102,7 +103,7 @@ class PieceEncoder:
             if "" in words:  # runs of spaces stay with the word after them
                 words = [w[1:] for w in _SPACED.findall(" " + text)] if text else []
             split.append(words)
-        if len(self.parts) > MAX_PARTS:
+        if len(self.parts) > self.most_parts:
             self.parts.clear()
         odd: set[str] = set()
 
@@ -123,19 +124,19 @@ class PieceEncoder:
         return found, [len(odd.intersection(words)) if odd else 0 for words in split]
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, *, memory: int = MEMORY) -> DataFrame:
     """``doc_id``, ``ids`` (with the end id), ``decoded`` (the text that the ids give back), ``n_corrected``.
 
     ``n_corrected`` counts words on which the agenda and the library disagreed;
     the library's ids hold there.  A null text is read as empty and gives the end id
-    alone.  Rows are independent, so repeated rows, null ids and
+    alone.  Each worker remembers words in about ``memory`` bytes; less makes it slower.  Rows are independent, so repeated rows, null ids and
     extra columns change nothing.
     """
     with open(model_file, "rb") as f:
         model = f.read()
 
     def work(part):
-        encoder = remembered("encoder", lambda: PieceEncoder(model))
+        encoder = remembered("encoder", lambda: PieceEncoder(model, memory))
         found, odd = encoder.encode(texts(part))
         return {
             "doc_id": part.column("doc_id"), "ids": found,
