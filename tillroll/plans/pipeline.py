@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sizing import work_dir
 from tillroll.operators import keys, merge, pricing
-from tillroll.operators.cleaning import HEADER_COLUMNS
+from tillroll.operators.cleaning import HEADER_COLUMNS, current_orders
 from tillroll.schema import MENU_PRICE_CHANGES, table
 from tillroll.sources.files import write_table
+from tillroll.sources.order_blocks import OrderBlocks
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned import VersionedTable
 
@@ -48,6 +49,12 @@ def backfill_order_totals(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(orders, os.path.join(out, "order_headers"))
 
 
+def layout_orders_for_filters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write current orders in blocks, so that looking them up by store, day or customer reads few of these."""
+    blocks = OrderBlocks(spark, output_dir or work_dir(spark, "order-blocks"))
+    return blocks.write(current_orders(read_table(spark, data_dir, "order_headers")))
+
+
 def upsert_orders(spark: SparkSession, target_root: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the versioned current-orders table at ``target_root``.
 
@@ -81,8 +88,6 @@ class DailySalesState:
 
     def initialise(self, headers: DataFrame) -> DataFrame:
         """Start the state from a full computation over ``headers``."""
-        from tillroll.operators.cleaning import current_orders
-
         current = self.orders.write(current_orders(headers), version=1)
         self.daily.write(merge.daily_state(current), version=1)
         return self.view()

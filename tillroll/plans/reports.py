@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audits, cleaning, pricing, reports, rhythm, sales, stock, store_reports
+from tillroll.operators import audits, cleaning, price_effects, pricing, reports, rhythm, sales, stock, store_reports
 from tillroll.sources.tables import SEVEN, read_table, read_tables, table_path
 
 
@@ -171,6 +171,12 @@ def price_snapshot_audit(spark, data_dir):
     )
 
 
+def price_change_effect(spark, data_dir, days: int = 28):
+    """Units sold in the weeks before and after each menu price change, of the item and of all items."""
+    return price_effects.price_change_effect(
+        _t(spark, data_dir, "menu_price_changes"), _t(spark, data_dir, "order_items"), _t(spark, data_dir, "order_headers"), days)
+
+
 def order_totals(spark, data_dir):
     """Per order with at least one distinct line: sum of unit_price x quantity, exact."""
     return pricing.order_totals(_t(spark, data_dir, "order_items"))
