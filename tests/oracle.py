@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "stores", "customers", "ingredients", "menu_items", "menu_item_ingredients",
     "menu_price_changes", "order_headers", "order_items", "ingredient_deliveries", "customers_copy",
+    "pricing_notices",
 ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: exact decimals (ANSI on), wall-clock timestamps,
 # adaptive execution for skewed keys, and broadcast decided at run time from
-# measured sizes instead of file-size estimates.
+# measured sizes instead of file-size estimates.  Streams keep a row per order, on disk rather than in memory.
 DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -22,7 +22,7 @@ from tillroll.schema import table
 from tillroll.sources.versioned import VersionedTable
 
 
-def order_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def order_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
     """A stream of the rows of table ``name`` as files arrive in ``folder``."""
     return (
         spark.readStream.schema(table(name).schema)
@@ -31,7 +31,8 @@ def order_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     )
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_available(stream_writer, checkpoint: str) -> None:
+    """Run a stream until it has taken in all files present."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -78,7 +79,7 @@ def stream_order_lines(spark: SparkSession, lines_folder: str, target_root: str,
     """Ingest arriving lines, each stored once however often it is sent; returns the lines as stored."""
     lines_path = os.path.join(target_root, "order_items")
     distinct = order_stream(spark, lines_folder, "order_items").dropDuplicates(["order_id", "line_no"])
-    _run(distinct.writeStream.format("parquet").option("path", lines_path).outputMode("append"),
+    run_available(distinct.writeStream.format("parquet").option("path", lines_path).outputMode("append"),
          os.path.join(checkpoint_root, "lines"))
     lines = spark.read.schema(table("order_items").loose_schema).parquet(lines_path).select(*LINE_COLUMNS)
     return lines
@@ -93,7 +94,7 @@ def stream_load_orders(spark: SparkSession, headers_folder: str, lines_folder: s
     Returns (current orders, distinct lines) as stored.
     """
     state = OrderState(spark, os.path.join(target_root, "current_orders"))
-    _run(
+    run_available(
         order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply),
         os.path.join(checkpoint_root, "headers"),
     )
@@ -103,7 +104,7 @@ def stream_load_orders(spark: SparkSession, headers_folder: str, lines_folder: s
 
 def _grouped_stream(spark, headers_folder, state_root, checkpoint_root, keys, keys_schema, keep) -> OrderState:
     state = OrderState(spark, state_root, keys, keys_schema, keep)
-    _run(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
+    run_available(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
     return state
 
 
@@ -204,7 +205,7 @@ class HourlyWindows:
 def stream_hourly_store_orders(spark: SparkSession, headers_folder: str, state_root: str,
                                checkpoint_root: str) -> DataFrame:
     state = HourlyWindows(spark, state_root)
-    _run(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
+    run_available(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
     return state.windows()
 
 
@@ -212,7 +213,7 @@ def stream_closed_store_hours(spark: SparkSession, headers_folder: str, state_ro
                               checkpoint_root: str) -> DataFrame:
     """Orders per store and hour, only for hours that no later arrival can change."""
     state = HourlyWindows(spark, state_root)
-    _run(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
+    run_available(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
     return state.closed()
 
 
