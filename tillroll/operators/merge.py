@@ -1,4 +1,4 @@
-"""Merging new order versions into stored state without recomputing from scratch.
+"""Correcting totals by group when new order versions arrive, without recomputing from scratch.
 
 Current orders are the state: an arriving batch only touches the orders it
 names.  Aggregates kept beside it are corrected by a delta: the old versions
@@ -9,35 +9,15 @@ revenue with it, and re-applying a batch yields a zero delta.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.sizing import broadcast_if_small
-from tillroll.operators.cleaning import HEADER_COLUMNS, current_orders
 
-
-def upsert_orders(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Current orders after merging ``batch`` into ``target``: latest arrival wins per order."""
-    return current_orders(target.select(*HEADER_COLUMNS).unionByName(batch.select(*HEADER_COLUMNS)))
-
-
-def touched_versions(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(old, new, untouched): current rows the batch replaces, their winners, and the rest."""
-    ids = broadcast_if_small(batch.select("order_id").distinct())
-    old = target.join(ids, "order_id", "left_semi").select(*HEADER_COLUMNS)
-    untouched = target.join(ids, "order_id", "left_anti").select(*HEADER_COLUMNS)
-    new = current_orders(old.unionByName(batch.select(*HEADER_COLUMNS)))
-    return old, new, untouched
-
-
-DAILY_GROUP = ["store_id", "order_date"]
-
-
-def _daily_keys() -> dict:
+def daily_keys() -> dict:
     return {"store_id": F.col("store_id"), "order_date": F.to_date("order_timestamp")}
 
 
-def _daily_filter():
+def has_day_and_store() -> Column:
     return F.col("store_id").isNotNull() & F.col("order_timestamp").isNotNull()
 
 
@@ -82,21 +62,3 @@ def group_view(state: DataFrame, names: list[str]) -> DataFrame:
         F.col("orders").cast("bigint"),
         F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(20,2)").alias("revenue"),
     )
-
-
-def daily_state(orders: DataFrame) -> DataFrame:
-    """store_daily_sales with the count of non-null totals kept, so deltas stay exact."""
-    return apply_group_delta(
-        empty_group_state(orders.sparkSession, "store_id bigint, order_date date"),
-        orders.limit(0), orders, _daily_keys(), _daily_filter(),
-    )
-
-
-def apply_daily_delta(state: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Daily state with the old versions subtracted and the new ones added."""
-    return apply_group_delta(state, old, new, _daily_keys(), _daily_filter())
-
-
-def daily_view(state: DataFrame) -> DataFrame:
-    """The published store_daily_sales columns of a daily state."""
-    return group_view(state, DAILY_GROUP)

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sizing import work_dir
 from tillroll.operators import keys, merge, pricing
-from tillroll.operators.cleaning import HEADER_COLUMNS, current_orders
-from tillroll.schema import MENU_PRICE_CHANGES, table
+from tillroll.operators.cleaning import current_orders
+from tillroll.schema import MENU_PRICE_CHANGES
 from tillroll.sources.files import write_table
 from tillroll.sources.order_blocks import OrderBlocks
+from tillroll.sources.order_state import OrderState
 from tillroll.sources.tables import read_table
-from tillroll.sources.versioned import VersionedTable
 
 DEFAULT_MENU_AS_OF = "2026-01-01 00:00:00"
 
@@ -56,56 +56,22 @@ def layout_orders_for_filters(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def upsert_orders(spark: SparkSession, target_root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the versioned current-orders table at ``target_root``.
+    """Merge ``batch`` into the current orders at ``target_root``; returns them all.
 
-    The merged table is written as the next version and returned; merging
-    the same batch again writes an identical version.
+    Only ranges of ids that the batch touches are read and written, and merging the same batch again changes nothing.
     """
-    target = VersionedTable(spark, target_root)
-    schema = table("order_headers").schema
-    current = target.read(schema)
-    if current is None:
-        current = spark.createDataFrame([], schema)
-    return target.write(merge.upsert_orders(current, batch).select(*HEADER_COLUMNS))
+    target = OrderState(spark, target_root)
+    target.apply(batch)
+    return target.current()
 
 
-class DailySalesState:
-    """Current orders and the daily store sales kept in step, under one folder.
-
-    Both tables are versioned with a shared version number.  A version is
-    in force only when both halves are committed, so a run stopped between
-    the two writes is finished by the next run rather than applied twice.
-    """
+class DailySalesState(OrderState):
+    """Current orders and the daily store sales kept in step, under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.orders = VersionedTable(spark, f"{root}/orders")
-        self.daily = VersionedTable(spark, f"{root}/daily")
-
-    def version(self) -> int | None:
-        both = set(self.orders.versions()) & set(self.daily.versions())
-        return max(both) if both else None
-
-    def initialise(self, headers: DataFrame) -> DataFrame:
-        """Start the state from a full computation over ``headers``."""
-        current = self.orders.write(current_orders(headers), version=1)
-        self.daily.write(merge.daily_state(current), version=1)
-        return self.view()
+        super().__init__(spark, root, merge.daily_keys(), "store_id bigint, order_date date", merge.has_day_and_store())
 
-    def apply(self, batch: DataFrame) -> DataFrame:
+    def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch of arriving order rows and return the updated daily sales."""
-        v = self.version()
-        if v is None:
-            return self.initialise(batch)
-        schema = table("order_headers").schema
-        current = self.orders.read(schema, v)
-        old, new, untouched = merge.touched_versions(current, batch)
-        state = self.daily.read(version=v)
-        # Both deltas come from version v; the daily table is written first,
-        # then the orders, both as version v + 1.
-        self.daily.write(merge.apply_daily_delta(state, old, new), version=v + 1)
-        self.orders.write(untouched.unionByName(new), version=v + 1)
-        return self.view()
-
-    def view(self) -> DataFrame:
-        return merge.daily_view(self.daily.read(version=self.version()))
+        self.apply(batch)
+        return merge.group_view(self.group_totals(), list(self.keys))

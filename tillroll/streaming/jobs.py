@@ -2,7 +2,7 @@
 
 Sources are Parquet folders that new files land in, read in arrival order.
 Upserts and corrections are applied per micro-batch with ``foreachBatch``
-against versioned state tables whose version is the batch id + 1: Spark
+against stored state whose version is the batch id + 1: Spark
 replays an unfinished batch with the same id and the same rows after a
 restart, so a replay rewrites the same version instead of applying the batch
 twice.  Distinct lines use Spark's own state store for de-duplication and
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import merge
-from tillroll.operators.cleaning import HEADER_COLUMNS, LINE_COLUMNS
+from tillroll.operators.cleaning import LINE_COLUMNS
 from tillroll.schema import table
+from tillroll.sources.order_state import OrderState, id_range, ranges_of
 from tillroll.sources.versioned import VersionedTable
 
 
@@ -37,42 +38,11 @@ def run_available(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class OrderState:
-    """Current orders, optionally with group totals kept in step, versioned by batch."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: dict | None = None, keys_schema: str = "",
-                 keep=None):
-        self.spark = spark
-        self.orders = VersionedTable(spark, f"{root}/orders")
-        self.totals = VersionedTable(spark, f"{root}/totals") if keys else None
-        self.keys, self.keys_schema, self.keep = keys, keys_schema, keep
-
-    def _common(self, below: int) -> int | None:
-        versions = set(self.orders.versions())
-        if self.totals is not None:
-            versions &= set(self.totals.versions())
-        eligible = [v for v in versions if v < below]
-        return max(eligible) if eligible else None
-
-    def current(self, below: int | None = None) -> DataFrame:
-        v = self._common(below if below is not None else 1 << 62)
-        schema = table("order_headers").schema
-        return self.spark.createDataFrame([], schema) if v is None else self.orders.read(schema, v)
-
-    def group_totals(self, below: int | None = None) -> DataFrame:
-        v = self._common(below if below is not None else 1 << 62)
-        if v is None:
-            return merge.empty_group_state(self.spark, self.keys_schema)
-        return self.totals.read(version=v)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        current = self.current(below=version)
-        old, new, untouched = merge.touched_versions(current, batch.select(*HEADER_COLUMNS))
-        if self.totals is not None:
-            state = self.group_totals(below=version)
-            self.totals.write(merge.apply_group_delta(state, old, new, self.keys, self.keep), version=version)
-        self.orders.write(untouched.unionByName(new), version=version)
+def _keep_state(state: OrderState, headers: DataFrame, checkpoint: str) -> OrderState:
+    """Merge each batch of arriving headers into ``state``; a batch that is sent again keeps its version."""
+    merge_batch = lambda batch, batch_id: state.apply(batch, batch_id + 1)
+    run_available(headers.writeStream.foreachBatch(merge_batch), checkpoint)
+    return state
 
 
 def stream_order_lines(spark: SparkSession, lines_folder: str, target_root: str, checkpoint_root: str) -> DataFrame:
@@ -93,28 +63,17 @@ def stream_load_orders(spark: SparkSession, headers_folder: str, lines_folder: s
     the same checkpoint picks up only the files that arrived since.
     Returns (current orders, distinct lines) as stored.
     """
-    state = OrderState(spark, os.path.join(target_root, "current_orders"))
-    run_available(
-        order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply),
-        os.path.join(checkpoint_root, "headers"),
-    )
+    state = _keep_state(OrderState(spark, os.path.join(target_root, "current_orders")),
+                        order_stream(spark, headers_folder, "order_headers"), os.path.join(checkpoint_root, "headers"))
     lines = stream_order_lines(spark, lines_folder, target_root, checkpoint_root)
     return state.current(), lines
 
 
-def _grouped_stream(spark, headers_folder, state_root, checkpoint_root, keys, keys_schema, keep) -> OrderState:
-    state = OrderState(spark, state_root, keys, keys_schema, keep)
-    run_available(order_stream(spark, headers_folder, "order_headers").writeStream.foreachBatch(state.apply), checkpoint_root)
-    return state
-
-
 def stream_revenue_per_store(spark: SparkSession, headers_folder: str, stores: DataFrame, state_root: str,
                              checkpoint_root: str) -> DataFrame:
     """Revenue per store kept current as orders and corrections arrive."""
-    state = _grouped_stream(
-        spark, headers_folder, state_root, checkpoint_root,
-        {"store_id": F.col("store_id")}, "store_id bigint", F.col("store_id").isNotNull(),
-    )
+    by_store = OrderState(spark, state_root, {"store_id": F.col("store_id")}, "store_id bigint", F.col("store_id").isNotNull())
+    state = _keep_state(by_store, order_stream(spark, headers_folder, "order_headers"), checkpoint_root)
     view = merge.group_view(state.group_totals(), ["store_id"]).withColumnRenamed("revenue", "total_revenue")
     return (
         view.join(stores.select("store_id", "city", "address"), "store_id")
@@ -125,10 +84,8 @@ def stream_revenue_per_store(spark: SparkSession, headers_folder: str, stores: D
 
 def stream_busiest_hours(spark: SparkSession, headers_folder: str, state_root: str, checkpoint_root: str) -> DataFrame:
     """Orders per hour of day kept current; each order counts in its latest version's hour."""
-    state = _grouped_stream(
-        spark, headers_folder, state_root, checkpoint_root,
-        {"hour_of_day": F.hour("order_timestamp")}, "hour_of_day int", None,
-    )
+    by_hour = OrderState(spark, state_root, {"hour_of_day": F.hour("order_timestamp")}, "hour_of_day int")
+    state = _keep_state(by_hour, order_stream(spark, headers_folder, "order_headers"), checkpoint_root)
     return (
         merge.group_view(state.group_totals(), ["hour_of_day"])
         .select("hour_of_day", F.col("orders").alias("number_of_orders"))
@@ -139,24 +96,21 @@ def stream_busiest_hours(spark: SparkSession, headers_folder: str, state_root: s
 class HourlyWindows:
     """Orders per store and clock hour, each order counted through its first arrival.
 
-    State per batch version: the first row seen of every order (so later
-    versions and copies are ignored however late), window counts, and the
-    windows already emitted.  A window [h, h + 1h) counts an order only if
+    Every batch adds the ids of orders seen for the first time, by range, so that later
+    versions and copies are ignored however late; only ids in the ranges of a batch are read again.
+    Window counts and the windows already emitted are small and stored whole.  A window [h, h + 1h) counts an order only if
     it arrived by h + 3h, and is emitted once arrivals pass that instant.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.first = VersionedTable(spark, f"{root}/first_seen")
+        self.seen = f"{root}/seen"
         self.counts = VersionedTable(spark, f"{root}/counts")
         self.emitted = VersionedTable(spark, f"{root}/emitted")
         self.progress = VersionedTable(spark, f"{root}/progress")
 
     def _v(self, below: int) -> int | None:
-        common = set(self.first.versions()) & set(self.counts.versions()) & set(self.emitted.versions()) & set(
-            self.progress.versions())
-        eligible = [v for v in common if v < below]
-        return max(eligible) if eligible else None
+        return max((v for v in self.progress.versions() if v < below), default=None)  # written last
 
     def _read(self, t: VersionedTable, v: int | None, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema) if v is None else t.read(version=v)
@@ -164,7 +118,10 @@ class HourlyWindows:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         v = self._v(version)
-        seen = self._read(self.first, v, "order_id bigint")
+        seen = self.spark.createDataFrame([], "order_id bigint")
+        if v is not None:
+            stored_ids = self.spark.read.schema("order_id bigint, version int, id_range bigint").parquet(self.seen)
+            seen = stored_ids.where((F.col("version") <= v) & F.col("id_range").isin(ranges_of(batch))).select("order_id")
         counts = self._read(self.counts, v, "store_id bigint, window_start timestamp_ntz, orders bigint")
         emitted = self._read(self.emitted, v, "store_id bigint, window_start timestamp_ntz, orders bigint")
         progress = self._read(self.progress, v, "arrived_until timestamp_ntz")
@@ -191,8 +148,9 @@ class HourlyWindows:
                                                        ["store_id", "window_start"], "left_anti"))
         self.counts.write(new_counts, version=version)
         self.emitted.write(new_emitted, version=version)
+        ids = fresh.select("order_id", id_range().alias("id_range")).repartition("id_range")
+        ids.write.mode("overwrite").partitionBy("id_range").parquet(f"{self.seen}/version={version}")
         self.progress.write(arrived, version=version)
-        self.first.write(seen.unionByName(fresh.select("order_id")), version=version)
 
     def windows(self) -> DataFrame:
         """Every window with at least one counted order, closed or not yet closed."""
