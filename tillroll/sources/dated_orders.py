@@ -32,9 +32,10 @@ class DatedOrders:
         schema = f"{fields}, generation int, order_date date"
         if self.dates.latest() is None:
             return self.spark.createDataFrame([], schema)
-        held = F.broadcast(self._dates().select(F.col("order_date").alias("d"), F.col("generation").alias("g")))  # a row a date
-        rows = self.spark.read.schema(schema).parquet(self.data)
-        return rows.join(held, rows.order_date.eqNullSafe(F.col("d")) & (rows.generation == F.col("g")), "left_semi")
+        # One folder a date holds its orders; those of earlier generations aren't even listed.
+        folders = [f"{self.data}/generation={r.generation}/order_date={r.order_date or '__HIVE_DEFAULT_PARTITION__'}"
+                   for r in self._dates().collect()]
+        return self.spark.read.schema(schema).option("basePath", self.data).parquet(*folders)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge order versions, the latest arrival winning; returns the orders with ``rewritten``.
