@@ -53,6 +53,34 @@ def test_scan_refuses_mismatched_files(spark, scratch_dir, data_root):
         read_table(spark, missing_dir, "order_headers", enforce=True)
 
 
+def test_scan_refuses_mismatched_files_in_a_store_that_only_spark_reads(spark, scratch_dir, data_root):
+    good = read_table(spark, os.path.join(data_root, "odd"), "order_headers")
+    spark.conf.set("fs.viewfs.mounttable.shelf.link./data", f"file://{scratch_dir}")
+    try:
+        for case, extra, fault in (
+            ("good", good.limit(3), None),
+            ("mixed", good.limit(3).withColumn("store_id", F.col("store_id").cast("string")), "different types"),
+        ):
+            path = os.path.join(scratch_dir, case, "order_headers.parquet")
+            good.write.parquet(path)
+            extra.write.mode("append").parquet(path)
+            if fault is None:
+                read = read_table(spark, f"viewfs://shelf/data/{case}", "order_headers", enforce=True)
+                assert read.count() == good.count() + 3
+            else:
+                with pytest.raises(SchemaMismatch, match=fault):
+                    read_table(spark, f"viewfs://shelf/data/{case}", "order_headers", enforce=True)
+        for case, kept, fault in (
+            ("other", good.withColumn("store_id", F.col("store_id").cast("string")), "store_id has type string"),
+            ("missing", good.drop("ingested_at"), "ingested_at is missing"),
+        ):
+            kept.write.parquet(os.path.join(scratch_dir, case, "order_headers.parquet"))
+            with pytest.raises(SchemaMismatch, match=fault):
+                read_table(spark, f"viewfs://shelf/data/{case}", "order_headers", enforce=True)
+    finally:
+        spark.conf.unset("fs.viewfs.mounttable.shelf.link./data")
+
+
 def test_load_refuses_faulty_data_and_writes_nothing(spark, data_root, scratch_dir):
     d = os.path.join(data_root, "odd")
     out = os.path.join(scratch_dir, "load")

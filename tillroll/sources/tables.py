@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,19 +40,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _file_schemas(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per task: read the footer of each listed Parquet file, one row per column."""
-    import pyarrow.parquet as pq
-    from pyarrow import fs as pafs
-
-    for batch in files:
-        rows = []
-        for name, path in zip(batch["table_name"], batch["path"]):
-            filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (None, path)
-            schema = pq.read_schema(inner, filesystem=filesystem)
-            for f in schema:
-                rows.append((name, path, f.name, str(f.type)))
-        yield pd.DataFrame(rows, columns=["table_name", "path", "column_name", "arrow_type"])
+def _arrow_path(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's filesystem for a path as Spark lists it, and the path within it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    scheme, rest = path.split("://", 1)
+    host, _, key = rest.partition("/")
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}")
+    return system, f"{root.rstrip('/')}/{key}"
 
 
 _ARROW_NAMES = {
@@ -62,50 +62,61 @@ _ARROW_NAMES = {
 def check_files(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> None:
     """Fail if any file of the given tables lacks a declared column or types it differently.
 
-    ``tables`` maps a table name to (path, declared schema).  Footers of all
-    files are read by Spark tasks in one job, so the check scales with the
-    number of files; only the first offending file reaches the driver.
+    ``tables`` maps a table name to (path, declared schema).  Spark tasks list the files and
+    read their footers; only the first fault reaches the driver.  In a store that Arrow
+    can't open, Spark merges the footers of each table instead: that finds every wrong type, but
+    a column counts as missing only if no file has it.
     """
-    listing_rows = [(name, f) for name, (path, _) in tables.items() for f in spark.read.parquet(path).inputFiles()]
-    if not listing_rows:
+    declared = {n: {f.name: f.dataType.simpleString() for f in schema.fields} for n, (_, schema) in tables.items()}
+    listed = [
+        spark.read.format("binaryFile").load(path).select(F.lit(name).alias("table_name"), "path")
+        for name, (path, _) in tables.items()
+    ]
+    some = next((row.path for row in (files.first() for files in listed) if row), None)
+    if some is None:
+        return
+    try:
+        _arrow_path(some)
+    except (pa.ArrowException, OSError):
+        for name, (path, _) in tables.items():
+            _check_merged(spark, path, declared[name])
         return
-    listing = spark.createDataFrame(listing_rows, "table_name string, path string")
-    found = listing.mapInPandas(
-        _file_schemas, "table_name string, path string, column_name string, arrow_type string"
-    ).persist()
-    declared = {
-        name: {f.name: f.dataType.simpleString() for f in schema.fields} for name, (_, schema) in tables.items()
-    }
-    allowed = spark.createDataFrame(
-        [(n, c, a) for n, cols in declared.items() for c, t in cols.items() for a in _ARROW_NAMES.get(t, {t})],
-        "table_name string, column_name string, arrow_type string",
-    )
-    wanted = allowed.select("table_name", "column_name").distinct()
+
+    def faults(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in files:
+            rows = []
+            for name, path in zip(batch["table_name"], batch["path"]):
+                system, inner = _arrow_path(path)
+                found = {f.name: str(f.type) for f in pq.read_schema(inner, filesystem=system)}
+                rows += [(path, c, t, found.get(c)) for c, t in declared[name].items()
+                         if found.get(c) not in _ARROW_NAMES.get(t, {t})]
+            yield pd.DataFrame(rows, columns=["path", "name", "declared", "found"], dtype="object")
+
+    files = reduce(DataFrame.unionAll, listed).coalesce(4 * spark.sparkContext.defaultParallelism)
+    fault = files.mapInPandas(faults, "path string, name string, declared string, found string").first()
+    if fault:
+        _refuse(*fault)
+
+
+def _check_merged(spark: SparkSession, path: str, declared: dict[str, str]) -> None:
+    """Compare the declared columns with the schema that Spark merges from all footers under ``path``."""
     try:
-        present = found.join(F.broadcast(wanted), ["table_name", "column_name"])
-        mistyped = present.join(F.broadcast(allowed), ["table_name", "column_name", "arrow_type"], "left_anti")
-        bad = mistyped.limit(1).collect()
-        if bad:
-            r = bad[0]
-            raise SchemaMismatch(
-                f"column {r.column_name} has type {r.arrow_type} in {r.path}, "
-                f"declared {declared[r.table_name][r.column_name]}"
-            )
-        expected = spark.createDataFrame([(n, len(c)) for n, c in declared.items()], "table_name string, n long")
-        short = (
-            listing.join(present.groupBy("table_name", "path").count(), ["table_name", "path"], "left")
-            .join(F.broadcast(expected), "table_name")
-            .where(F.coalesce("count", F.lit(0)) < F.col("n"))
-            .limit(1)
-            .collect()
-        )
-        if short:
-            name, path = short[0].table_name, short[0].path
-            have = {r.column_name for r in present.where(F.col("path") == path).collect()}
-            missing = sorted(set(declared[name]) - have)
-            raise SchemaMismatch(f"column {missing[0]} is missing from {path}")
-    finally:
-        found.unpersist()
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as e:
+        reason = e.java_exception.getMessage()
+        if "CANNOT_MERGE_SCHEMAS" not in reason:
+            raise
+        raise SchemaMismatch(f"files in {path} hold a column with different types: {reason}") from e
+    found = {f.name: f.dataType.simpleString() for f in merged}
+    for name, kind in declared.items():
+        if found.get(name) != kind:
+            _refuse(path, name, kind, found.get(name))
+
+
+def _refuse(path: str, name: str, declared: str, found: str | None) -> None:
+    if found is None:
+        raise SchemaMismatch(f"column {name} is missing from {path}")
+    raise SchemaMismatch(f"column {name} has type {found} in {path}, declared {declared}")
 
 
 def read_table(
