@@ -1,6 +1,7 @@
 """Retention, baskets, the dashboard extract, account merging, masking, forecasts and orders stored by date."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,7 @@ def test_masks_hide_values_and_keep_links(spark, data_dir):
     before = read_table(spark, data_dir, "customers")
     after = jobs.mask_customer_data(spark, data_dir, "made up for the test")
     assert rows_of(after) == rows_of(customers.mask_customers(before, "made up for the test"))
+    assert not re.search("[0-9a-f]{32}", after._jdf.queryExecution().toString())
     both = before.alias("b").join(after.alias("a"), "customer_id")
     for column in ("email", "phone_number"):
         assert after.join(before, column, "left_semi").isEmpty()

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import hmac
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,10 +56,15 @@ def merge_accounts(customers: DataFrame, headers: DataFrame, merges: DataFrame)
 def _keyed_hash(secret: str, purpose: str, value: Column) -> Column:
     """64 hexadecimal digits that depend on ``value`` and can't be recomputed without the secret.
 
-    Plans and logs show only keys derived from the secret.
+    The key travels inside a function, as a column expression would show it in plans and event logs.
     """
-    inner, outer = (hmac.new(secret.encode(), f"{purpose}-{k}".encode(), hashlib.sha256).hexdigest() for k in ("inner", "outer"))
-    return F.sha2(F.concat(F.lit(outer), F.sha2(F.concat(F.lit(inner), value), 256)), 256)
+    key = hmac.digest(secret.encode(), purpose.encode(), "sha256")
+
+    @F.pandas_udf("string")
+    def keyed(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: hmac.digest(key, v.encode(), "sha256").hex(), na_action="ignore")
+
+    return keyed(value)
 
 
 def _number(digest: Column, start: int, below: int) -> Column:
