@@ -58,7 +58,7 @@ def match_signup_forms(forms: DataFrame, customers: DataFrame) -> DataFrame:
     )
     agreeing = sum(one_slip_apart(F.col(f"f.{f}"), F.col(f"c.{f}")).cast("int") for f in FIELDS)
     return (
-        accounts.alias("c").join(broadcast_if_small(met).alias("m"), F.col("c.customer_id") == F.col("m.customer_id"))
-        .join(broadcast_if_small(wanted).alias("f"), F.col("f.form_id") == F.col("m.form_id"))
+        accounts.alias("c").join(met.alias("m"), F.col("c.customer_id") == F.col("m.customer_id"))
+        .join(wanted.alias("f"), F.col("f.form_id") == F.col("m.form_id"))
         .select("f.form_id", "c.customer_id", agreeing.alias("fields_agreeing")).where("fields_agreeing >= 2")
     )
