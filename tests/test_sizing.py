@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tillroll.functions import sizing
+from tillroll.operators.cleaning import distinct_line_keys
 
 
 def test_many_rows_behind_an_explode_are_not_broadcast(spark):
@@ -16,3 +17,12 @@ def test_many_rows_behind_an_explode_are_not_broadcast(spark):
         assert joined.count() == 500
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_distinct_lines_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_MAX_ROWS", 100)
+    lines = spark.range(3000).select((F.col("id") % 1000).alias("order_id"), (F.col("id") % 2).alias("line_no"))
+    found = distinct_line_keys(lines)
+    assert found.rdd.getNumPartitions() == 60
+    assert found.count() == 1000
+    assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) <= 100
