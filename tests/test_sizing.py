@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sizing
 from tillroll.operators.cleaning import distinct_line_keys
+from tillroll.operators.integrity import check_not_null
+from tillroll.schema import table
 
 
 def test_many_rows_behind_an_explode_are_not_broadcast(spark):
@@ -26,3 +28,15 @@ def test_distinct_lines_are_dealt_out_by_their_number(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 60
     assert found.count() == 1000
     assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) <= 100
+
+
+def test_violations_are_dealt_out_by_the_size_of_their_table(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_MAX_ROWS", 100)
+    key = ("order_id", "line_no")
+    lines = spark.range(1000).select(*[
+        (F.col("id") if c.name in key else F.lit(None)).cast(c.dtype).alias(c.name) for c in table("order_items").columns
+    ])
+    found = check_not_null({"order_items": lines.unionByName(lines)}, ("order_items",))
+    assert found.rdd.getNumPartitions() == 40
+    required = [c.name for c in table("order_items").columns if not c.nullable and c.name not in key]
+    assert found.count() == 1000 * len(required)
