@@ -101,7 +101,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts without words overlap nothing.  Pairs are returned
     once, also where rows repeat.
 
-    Documents first pass a table of bits, of fixed size, that marks the benchmark's seeds.
+    Documents first pass a table of bits that marks the benchmark's seeds.
     It drops only spans that meet no benchmark seed, whatever the benchmark's size.
     """
     items = _seeds(benchmark.where(F.col("item_id").isNotNull()), "item_id").distinct()
