@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sizing
 from tillroll.operators.cleaning import distinct_line_keys
-from tillroll.operators.integrity import check_not_null
+from tillroll.operators.generate import generate_customers
+from tillroll.operators.integrity import check_not_null, check_primary_keys
 from tillroll.schema import table
 
 
@@ -40,3 +41,18 @@ def test_violations_are_dealt_out_by_the_size_of_their_table(spark, monkeypatch)
     assert found.rdd.getNumPartitions() == 40
     required = [c.name for c in table("order_items").columns if not c.nullable and c.name not in key]
     assert found.count() == 1000 * len(required)
+
+
+def test_repeated_keys_are_sought_in_parts_by_the_size_of_their_table(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_MAX_ROWS", 100)
+    ids = spark.range(1000).select(F.col("id").alias("order_item_id"))
+    found = check_primary_keys({"order_items": ids.unionByName(ids)}, ("order_items",))
+    assert found.rdd.getNumPartitions() == 40
+    assert found.count() == 1000
+
+
+def test_generated_rows_come_in_parts_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_MAX_ROWS", 400)
+    made = generate_customers(spark, 5000, as_of="2025-06-30 12:00:00")
+    assert made.rdd.getNumPartitions() == 50
+    assert made.agg(F.min("customer_id"), F.max("customer_id"), F.count_distinct("customer_id")).first() == (1, 5000, 5000)
