@@ -1,12 +1,15 @@
 """Joins and shuffles of tables that are too large for one process or task."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import sizing
+from tillroll.operators import audits
 from tillroll.operators.cleaning import distinct_line_keys
 from tillroll.operators.generate import generate_customers
 from tillroll.operators.integrity import check_not_null, check_primary_keys
 from tillroll.schema import table
+from tillroll.sources.tables import SEVEN, declared_schema
 
 
 def test_many_rows_behind_an_explode_are_not_broadcast(spark):
@@ -56,3 +59,21 @@ def test_generated_rows_come_in_parts_by_their_number(spark, monkeypatch):
     made = generate_customers(spark, 5000, as_of="2025-06-30 12:00:00")
     assert made.rdd.getNumPartitions() == 50
     assert made.agg(F.min("customer_id"), F.max("customer_id"), F.count_distinct("customer_id")).first() == (1, 5000, 5000)
+
+
+# Each takes the tables by name.
+LINE_REPORTS = {
+    "order_total_audit": lambda t: audits.order_total_audit(t["order_headers"], t["order_items"]),
+}
+
+
+@pytest.mark.parametrize("name", LINE_REPORTS)
+def test_reports_take_order_lines_in_parts_by_their_number(spark, monkeypatch, name):
+    monkeypatch.setattr(sizing, "TASK_MAX_ROWS", 100)
+    tables = {n: spark.createDataFrame([], declared_schema(n)) for n in (*SEVEN, "menu_price_changes")}
+    tables["order_items"] = spark.range(3000).select(*[
+        (F.col("id") if f.name in ("order_id", "line_no") else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in declared_schema("order_items")
+    ])
+    plan = LINE_REPORTS[name](tables)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and ", 60), REPARTITION_BY_NUM" in plan
