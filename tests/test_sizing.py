@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import sizing
-from tillroll.operators import audits, store_reports
+from tillroll.operators import audits, pricing, store_reports
 from tillroll.operators.cleaning import distinct_line_keys
 from tillroll.operators.generate import generate_customers
 from tillroll.operators.integrity import check_not_null, check_primary_keys
@@ -65,6 +65,7 @@ def test_generated_rows_come_in_parts_by_their_number(spark, monkeypatch):
 LINE_REPORTS = {
     "order_total_audit": lambda t: audits.order_total_audit(t["order_headers"], t["order_items"]),
     "top_items_per_store": lambda t: store_reports.top_items_per_store(t["order_headers"], t["order_items"]),
+    "order_totals": lambda t: pricing.order_totals(t["order_items"]),
 }
 
 
