@@ -66,6 +66,7 @@ LINE_REPORTS = {
     "order_total_audit": lambda t: audits.order_total_audit(t["order_headers"], t["order_items"]),
     "top_items_per_store": lambda t: store_reports.top_items_per_store(t["order_headers"], t["order_items"]),
     "order_totals": lambda t: pricing.order_totals(t["order_items"]),
+    "price_snapshot_audit": lambda t: audits.price_snapshot_audit(t["order_items"], t["order_headers"], t["menu_price_changes"]),
 }
 
 
