@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import sizing
-from tillroll.operators import audits, pricing, store_reports
+from tillroll.operators import audits, price_effects, pricing, store_reports
 from tillroll.operators.cleaning import distinct_line_keys
 from tillroll.operators.generate import generate_customers
 from tillroll.operators.integrity import check_not_null, check_primary_keys
@@ -67,6 +67,7 @@ LINE_REPORTS = {
     "top_items_per_store": lambda t: store_reports.top_items_per_store(t["order_headers"], t["order_items"]),
     "order_totals": lambda t: pricing.order_totals(t["order_items"]),
     "price_snapshot_audit": lambda t: audits.price_snapshot_audit(t["order_items"], t["order_headers"], t["menu_price_changes"]),
+    "price_change_effect": lambda t: price_effects.price_change_effect(t["menu_price_changes"], t["order_items"], t["order_headers"]),
 }
 
 
