@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import sizing
-from tillroll.operators import audits, price_effects, pricing, sales, store_reports
+from tillroll.operators import audits, price_effects, pricing, reports, sales, store_reports
 from tillroll.operators.cleaning import distinct_line_keys
 from tillroll.operators.generate import generate_customers
 from tillroll.operators.integrity import check_not_null, check_primary_keys
@@ -69,6 +69,7 @@ LINE_REPORTS = {
     "price_snapshot_audit": lambda t: audits.price_snapshot_audit(t["order_items"], t["order_headers"], t["menu_price_changes"]),
     "price_change_effect": lambda t: price_effects.price_change_effect(t["menu_price_changes"], t["order_items"], t["order_headers"]),
     "ingredient_consumption": lambda t: sales.ingredient_consumption(t["order_items"], t["menu_item_ingredients"], t["ingredients"]),
+    "most_popular_item": lambda t: reports.most_popular_item(t["order_items"], t["menu_items"]),
 }
 
 
