@@ -70,6 +70,7 @@ LINE_REPORTS = {
     "price_change_effect": lambda t: price_effects.price_change_effect(t["menu_price_changes"], t["order_items"], t["order_headers"]),
     "ingredient_consumption": lambda t: sales.ingredient_consumption(t["order_items"], t["menu_item_ingredients"], t["ingredients"]),
     "most_popular_item": lambda t: reports.most_popular_item(t["order_items"], t["menu_items"]),
+    "category_sales": lambda t: sales.category_sales(t["order_items"], t["menu_items"]),
 }
 
 
