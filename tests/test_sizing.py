@@ -71,6 +71,7 @@ LINE_REPORTS = {
     "ingredient_consumption": lambda t: sales.ingredient_consumption(t["order_items"], t["menu_item_ingredients"], t["ingredients"]),
     "most_popular_item": lambda t: reports.most_popular_item(t["order_items"], t["menu_items"]),
     "category_sales": lambda t: sales.category_sales(t["order_items"], t["menu_items"]),
+    "menu_item_sales": lambda t: sales.menu_item_sales(t["order_items"], t["menu_items"]),
 }
 
 
