@@ -72,6 +72,7 @@ LINE_REPORTS = {
     "most_popular_item": lambda t: reports.most_popular_item(t["order_items"], t["menu_items"]),
     "category_sales": lambda t: sales.category_sales(t["order_items"], t["menu_items"]),
     "menu_item_sales": lambda t: sales.menu_item_sales(t["order_items"], t["menu_items"]),
+    "lines_per_order_distribution": lambda t: store_reports.lines_per_order_distribution(t["order_headers"], t["order_items"]),
 }
 
 
