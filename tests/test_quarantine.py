@@ -27,6 +27,13 @@ def test_load_with_quarantine_equals_sql_and_leaves_no_fault(spark, data_root, s
     assert all(rows_of(again[name]) == rows_of(written[name]) for name in written)
 
 
+def test_prepared_tables_are_read_by_column(spark, data_root):
+    prepared = load.prepare(read_tables(spark, os.path.join(data_root, "sf0.001")))
+    for name, column, others in (("order_items", "quantity", ("line_no", "unit_price")), ("order_headers", "store_id", ("customer_id", "total_amount"))):
+        plan = prepared[name].agg(F.max(column))._jdf.queryExecution().executedPlan().toString()
+        assert f"{column}:" in plan.split("ReadSchema: ")[1] and not any(c in plan for c in others)
+
+
 def test_faulty_store_takes_its_orders_and_their_lines_along(spark, data_root, scratch_dir):
     """The store's missing city is made up for the test."""
     source = os.path.join(data_root, "sf0.001")

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.graph import stored
 from tillroll.functions.sizing import work_dir
 from tillroll.operators import integrity, keys, pricing
 from tillroll.operators.cleaning import current_orders, dedupe_order_lines
@@ -69,11 +70,12 @@ class Attempts:
 def prepare(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Current orders, distinct lines with keys and prices, and totals from those lines."""
     # A line without a key is a new one, so prices are copied before keys are given out.
-    lines = keys.assign_keys(pricing.snapshot_prices(dedupe_order_lines(tables["order_items"]), tables["menu_items"]))
-    lines = lines.checkpoint()
-    # Every integrity check re-reads the prepared tables; materialising them
-    # once keeps the checks from recomputing the reduction and the totals.
-    orders = pricing.backfill_order_totals(current_orders(tables["order_headers"]), lines).checkpoint()
+    # Later steps read these tables many times, a few columns at once.  So they are stored by column,
+    # and lines already before they get keys: only new ones are written again.
+    reduced = stored(pricing.snapshot_prices(dedupe_order_lines(tables["order_items"]), tables["menu_items"]), "lines")
+    new = keys.assign_keys(reduced.where("order_item_id IS NULL"), start=keys.next_key(reduced, "order_item_id"))
+    lines = reduced.where("order_item_id IS NOT NULL").unionByName(stored(new, "new-lines"))
+    orders = stored(pricing.backfill_order_totals(current_orders(tables["order_headers"]), lines), "orders")
     prepared = dict(tables)
     prepared["order_headers"] = orders
     prepared["order_items"] = lines
